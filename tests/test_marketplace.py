@@ -54,10 +54,11 @@ def test_ingest_writes_typed_tables(spark, sf001, tmp_path):
     reviews = spark.read.parquet(out + "/order_reviews")
     assert dict(reviews.dtypes)["survey_score"] == "int"
     assert dict(reviews.dtypes)["survey_completion_date"] == "timestamp_ntz"
+    n_reviews = reviews.count()
     # A second run replaces the output instead of adding to it.
     again = mt.ingest_commerce_tables(spark, sf001, out_dir=out)
     assert sorted(again.collect()) == sorted(report.collect())
-    assert spark.read.parquet(out + "/order_reviews").count() == reviews.count()
+    assert spark.read.parquet(out + "/order_reviews").count() == n_reviews
 
 
 def test_approx_quantile_rank_bound(spark, sf01):
