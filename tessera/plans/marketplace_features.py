@@ -249,7 +249,12 @@ PURCHASE_FEATURE_COLUMNS = (
 
 
 def purchase_features(spark: SparkSession, root: str) -> DataFrame:
-    """One row per purchased item and valid review with distance, product measures, month and category id.
+    """One row per purchased item and valid review with distance, product measures, month and category id."""
+    return purchase_rows(spark, root).drop("product_id")
+
+
+def purchase_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase features plus the purchased product_id.
 
     The "drop rows with any NULL" steps of the original pipeline are applied to
     each input before its join (equivalent for inner joins), so the filters
@@ -277,13 +282,13 @@ def purchase_features(spark: SparkSession, root: str) -> DataFrame:
               .join(located_sellers, "seller_id")
               .join(reviews, "order_id"))
     return joined.select(
-        "order_id", "order_item_id", "review_id",
+        "order_id", "order_item_id", "review_id", "product_id",
         haversine_miles("seller_lat", "seller_lng", "customer_lat", "customer_lng").alias("distance"),
         "survey_score", F.month(parse_ts("order_purchase_timestamp")).alias("month"), "price", "freight_value",
         "product_dim_cm", "product_weight_g", "product_photos_qty", "cat_id")
 
 
-PURCHASE_FEATURES_SQL = f"""
+PURCHASE_ROWS_SQL = f"""
 WITH pts AS ({_POINTS_SQL}),
 i AS (SELECT * FROM (SELECT DISTINCT * FROM order_items) WHERE COLUMNS(*) IS NOT NULL),
 p AS (SELECT * FROM (SELECT DISTINCT * FROM products) WHERE COLUMNS(*) IS NOT NULL),
@@ -292,7 +297,7 @@ r AS (SELECT DISTINCT review_id, order_id, CAST(survey_score AS INTEGER) AS surv
       WHERE survey_score IN ('0','1','2','3','4','5')),
 c AS (SELECT product_category_name, (row_number() OVER (ORDER BY product_category_name) - 1)::INTEGER AS cat_id
       FROM category_names)
-SELECT i.order_id, i.order_item_id, r.review_id,
+SELECT i.order_id, i.order_item_id, r.review_id, i.product_id,
        {duck_haversine('sp.lat', 'sp.lng', 'cp.lat', 'cp.lng')} AS distance,
        r.survey_score, month({DUCK_TS.format(c='o.order_purchase_timestamp')})::INTEGER AS month, i.price,
        i.freight_value, (p.product_length_cm::BIGINT * p.product_height_cm::BIGINT * p.product_width_cm::BIGINT)
@@ -304,6 +309,9 @@ JOIN r ON r.order_id = i.order_id JOIN c ON c.product_category_name = p.product_
 """
 
 
+PURCHASE_FEATURES_SQL = f"SELECT * EXCLUDE (product_id) FROM ({PURCHASE_ROWS_SQL})"
+
+
 def purchase_key(*cols: Column | str) -> Column:
     """Text key order_id:order_item_id:review_id of a purchase row."""
     return key_text(*(cols or ("order_id", "order_item_id", "review_id")))
