@@ -152,7 +152,7 @@ def cross_validate_linear(train: DataFrame, folds: int = 5, parallelism: int = 8
     points = [(s, m, it) for s in STRENGTHS for m in MIXES for it in ITERATIONS]
     grid = [{lr.regParam: s, lr.elasticNetParam: m, lr.maxIter: it} for s, m, it in points]
     cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=RegressionEvaluator(metricName="rmse"),
-                        foldCol="fold", parallelism=parallelism)
+                        foldCol="fold", numFolds=folds, parallelism=parallelism)
     model = cv.fit(with_folds(train, folds))
     metrics = list(model.avgMetrics)
     best = min(range(len(points)), key=lambda i: (metrics[i], i))

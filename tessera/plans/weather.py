@@ -167,7 +167,7 @@ def rain_tomorrow_tree_tuning(spark: SparkSession, root: str, folds: int = 10) -
     grid = [{tree.maxDepth: d, tree.minInstancesPerNode: max(1, (s + 1) // 2), tree.impurity: imp}
             for d, s, imp in points]
     ev = MulticlassClassificationEvaluator(metricName="accuracy")
-    cv = CrossValidator(estimator=tree, estimatorParamMaps=grid, evaluator=ev, foldCol="fold", parallelism=8)
+    cv = CrossValidator(estimator=tree, estimatorParamMaps=grid, evaluator=ev, foldCol="fold", numFolds=folds, parallelism=8)
     model = cv.fit(train)
     metrics = list(model.avgMetrics)
     best = max(range(len(points)), key=lambda i: (metrics[i], -i))
