@@ -9,10 +9,8 @@ This is a per-order regression, not a time-series forecast.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorIndexer
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +18,7 @@ from tessera.functions.hashing import hash32, split_label, unit_hash
 from tessera.functions.scalar import VALID_SCORES, parse_ts
 from tessera.ml.features import assemble, category_index, category_values, fit_unit_variance, impute_mean
 from tessera.ml.metrics import binary_log_loss, regression_metrics
+from tessera.ml.tuning import cross_validate
 from tessera.plans.marketplace_features import (PAYMENT_FEATURES_SQL, payment_candidates, payment_feature_rows,
                                                 payment_features, with_payment_split)
 from tessera.plans.marketplace_tables import DUCK_TS, distinct_orders, duck_unit_hash
@@ -143,21 +142,40 @@ def with_folds(df: DataFrame, folds: int, seed: int = 5, key: str = "order_id")
     return df.withColumn("fold", (hash32(seed, F.col(key)) % folds).cast("int"))
 
 
+def _linear_point_key(p):
+    """Grid points the solver cannot tell apart share a key.
+
+    Without an L1 part (strength 0 or mix 0) the normal-equation solver is
+    closed-form and ignores the iteration count; with strength 0 the mix
+    does not matter either.
+    """
+    s, m, it = p
+    if s == 0:
+        return (0.0, 0.0, 0)
+    if m == 0:
+        return (s, 0.0, 0)
+    return p
+
+
 def cross_validate_linear(train: DataFrame, folds: int = 5, parallelism: int = 8):
     """Best (strength, mix, iterations) by mean RMSE over folds of the training rows, refit on all of them.
 
-    Returns (strength, mix, iterations, cv_rmse, refitted model).
+    Returns (strength, mix, iterations, cv_rmse, refitted model); ties go to
+    the earlier grid point.
     """
-    lr = LinearRegression()
     points = [(s, m, it) for s in STRENGTHS for m in MIXES for it in ITERATIONS]
-    grid = [{lr.regParam: s, lr.elasticNetParam: m, lr.maxIter: it} for s, m, it in points]
-    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=RegressionEvaluator(metricName="rmse"),
-                        foldCol="fold", numFolds=folds, parallelism=parallelism)
-    model = cv.fit(with_folds(train, folds))
-    metrics = list(model.avgMetrics)
+
+    def fit(df: DataFrame, p):
+        return LinearRegression(regParam=p[0], elasticNetParam=p[1], maxIter=p[2]).fit(df)
+
+    def score(pred: DataFrame) -> float:
+        return regression_metrics(pred).first()["rmse"]
+
+    metrics = cross_validate(with_folds(train, folds), points, fit, score, folds, canonical=_linear_point_key,
+                             parallelism=parallelism)
     best = min(range(len(points)), key=lambda i: (metrics[i], i))
     s, m, it = points[best]
-    return s, m, it, float(metrics[best]), model.bestModel
+    return s, m, it, float(metrics[best]), fit(train, points[best])
 
 
 def payment_linear_cross_validation(spark: SparkSession, root: str) -> DataFrame:

@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator
-from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import split_label, unit_hash
 from tessera.functions.scalar import parse_ts
 from tessera.ml.features import assemble, fit_zscore
-from tessera.ml.metrics import wsse_by_split
+from tessera.ml.metrics import accuracy, wsse_by_split
 from tessera.ml.models import fit_kmeans, fit_tree_classifier
+from tessera.ml.tuning import cross_validate
 from tessera.operators.profile import split_moments
 from tessera.plans.marketplace_tables import duck_unit_hash
 from tessera.session import output_path
@@ -155,25 +154,30 @@ def rain_tomorrow_tree_tuning(spark: SparkSession, root: str, folds: int = 10) -
     """Grid search over depth 1-9, minimum split 2-9 and impurity with stratified 10-fold CV.
 
     Spark's trees take a minimum number of rows per child rather than per
-    parent; a split size s is mapped to at least ceil(s / 2) rows per child.
-    The grid is ordered so the first best point is the tie-break winner
-    (smaller depth, then smaller split, then gini).
+    parent; a split size s is mapped to at least ceil(s / 2) rows per child,
+    so split sizes that map to the same setting are fitted once.  The best
+    point has the highest mean accuracy, ties to the smaller depth, then the
+    smaller split size, then gini; it is refitted on all training rows.
     """
     data = _rain_vectors(spark, root)
-    train = stratified_folds(data.where(F.col("split") == "train"), "label", folds, 7, "date").cache()
+    train = stratified_folds(data.where(F.col("split") == "train"), "label", folds, 7, "date")
     test = data.where(F.col("split") == "test")
-    tree = DecisionTreeClassifier(seed=42)
     points = [(d, s, imp) for d in range(1, 10) for s in range(2, 10) for imp in ("gini", "entropy")]
-    grid = [{tree.maxDepth: d, tree.minInstancesPerNode: max(1, (s + 1) // 2), tree.impurity: imp}
-            for d, s, imp in points]
-    ev = MulticlassClassificationEvaluator(metricName="accuracy")
-    cv = CrossValidator(estimator=tree, estimatorParamMaps=grid, evaluator=ev, foldCol="fold", numFolds=folds, parallelism=8)
-    model = cv.fit(train)
-    metrics = list(model.avgMetrics)
+
+    def child_rows(s: int) -> int:
+        return max(1, (s + 1) // 2)
+
+    def fit(df: DataFrame, p):
+        return fit_tree_classifier(df, depth=p[0], min_instances=child_rows(p[1]), impurity=p[2])
+
+    def score(pred: DataFrame) -> float:
+        return accuracy(pred).first()["accuracy"] or 0.0
+
+    metrics = cross_validate(train, points, fit, score, folds, canonical=lambda p: (p[0], child_rows(p[1]), p[2]))
     best = max(range(len(points)), key=lambda i: (metrics[i], -i))
     d, s, imp = points[best]
-    test_acc = ev.evaluate(model.bestModel.transform(test)) if test.take(1) else None
-    train.unpersist()
+    model = fit(train, points[best])
+    test_acc = accuracy(model.transform(test)).first()["accuracy"]
     return spark.createDataFrame([(d, s, imp, float(metrics[best]), test_acc)],
                                  "best_depth int, best_min_split int, best_impurity string, cv_accuracy double, "
                                  "test_accuracy double")
