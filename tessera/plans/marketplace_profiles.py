@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.scalar import date_of_text, parse_ts
+from tessera.ml.features import impute_mean
 from tessera.operators.profile import (approx_distinct_by_group, approx_quantiles, box_stats, correlation_pairs,
                                        describe_columns, histogram, pair_density, quartile_summary)
 from tessera.plans.marketplace_tables import DUCK_TS, distinct_orders
@@ -202,3 +203,13 @@ s AS (SELECT seller_id, count(*)::BIGINT AS items, sum(price + freight_value) AS
 SELECT seller_id, items, revenue, rank FROM (
   SELECT *, row_number() OVER (ORDER BY revenue DESC, seller_id)::INTEGER AS rank FROM s) WHERE rank <= 10
 """
+
+
+def impute_product_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric product measures as doubles with NULLs replaced by the column mean (not truncated)."""
+    products = read_table(spark, root, "products").select("product_id", *PRODUCT_MEASURES)
+    return impute_mean(products, PRODUCT_MEASURES)
+
+
+IMPUTE_PRODUCT_MEASURES_SQL = "SELECT product_id, " + ", ".join(
+    f"coalesce({c}::DOUBLE, avg({c}::DOUBLE) OVER ()) AS {c}" for c in PRODUCT_MEASURES) + " FROM products"

@@ -23,6 +23,7 @@ CASES = [
     (mt.sample_orders, mt.SAMPLE_ORDERS_SQL),
     (mt.category_ids, mt.CATEGORY_IDS_SQL),
     (mp.describe_product_columns, mp.DESCRIBE_PRODUCT_COLUMNS_SQL),
+    (mp.impute_product_measures, mp.IMPUTE_PRODUCT_MEASURES_SQL),
     (mp.item_quartile_summary, mp.ITEM_QUARTILE_SUMMARY_SQL),
     (mp.payment_value_histogram, mp.PAYMENT_VALUE_HISTOGRAM_SQL),
     (mp.payment_box_stats, mp.PAYMENT_BOX_STATS_SQL),
