@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorIndexer
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import hash32, split_label, unit_hash
 from tessera.functions.scalar import VALID_SCORES, parse_ts
 from tessera.ml.features import assemble, category_index, category_values, fit_unit_variance, impute_mean
 from tessera.ml.metrics import binary_log_loss, regression_metrics
-from tessera.ml.tuning import cross_validate
+from tessera.ml.linear import cross_validate_from_moments, fit_from_moments, moments_by, prediction
+from tessera.operators.ordering import top_k_per_group
 from tessera.plans.marketplace_features import (PAYMENT_FEATURES_SQL, payment_candidates, payment_feature_rows,
                                                 payment_features, with_payment_split)
 from tessera.plans.marketplace_tables import DUCK_TS, distinct_orders, duck_unit_hash
@@ -142,48 +143,33 @@ def with_folds(df: DataFrame, folds: int, seed: int = 5, key: str = "order_id")
     return df.withColumn("fold", (hash32(seed, F.col(key)) % folds).cast("int"))
 
 
-def _linear_point_key(p):
-    """Grid points the solver cannot tell apart share a key.
+def cross_validate_linear(train: DataFrame, folds: int = 5):
+    """Best (strength, mix, iterations) by mean held-out RMSE over folds of the training rows.
 
-    Without an L1 part (strength 0 or mix 0) the normal-equation solver is
-    closed-form and ignores the iteration count; with strength 0 the mix
-    does not matter either.
-    """
-    s, m, it = p
-    if s == 0:
-        return (0.0, 0.0, 0)
-    if m == 0:
-        return (s, 0.0, 0)
-    return p
-
-
-def cross_validate_linear(train: DataFrame, folds: int = 5, parallelism: int = 8):
-    """Best (strength, mix, iterations) by mean RMSE over folds of the training rows, refit on all of them.
-
-    Returns (strength, mix, iterations, cv_rmse, refitted model); ties go to
-    the earlier grid point.
+    One aggregate computes the normal-equation moments of each fold; every
+    grid point is then fitted and scored from those moments, so the data is
+    read once for all 245 x ``folds`` fits.  Ties go to the earlier grid
+    point.  Returns (strength, mix, iterations, cv_rmse, intercept, coefficients)
+    of the point refitted on all training rows.
     """
     points = [(s, m, it) for s in STRENGTHS for m in MIXES for it in ITERATIONS]
-
-    def fit(df: DataFrame, p):
-        return LinearRegression(regParam=p[0], elasticNetParam=p[1], maxIter=p[2]).fit(df)
-
-    def score(pred: DataFrame) -> float:
-        return regression_metrics(pred).first()["rmse"]
-
-    metrics = cross_validate(with_folds(train, folds), points, fit, score, folds, canonical=_linear_point_key,
-                             parallelism=parallelism)
+    per_fold = moments_by(with_folds(train, folds), FEATURES, "label", "fold")
+    metrics = cross_validate_from_moments(per_fold, points)
     best = min(range(len(points)), key=lambda i: (metrics[i], i))
     s, m, it = points[best]
-    return s, m, it, float(metrics[best]), fit(train, points[best])
+    total = None
+    for mom in per_fold.values():
+        total = mom if total is None else total + mom
+    b, beta = fit_from_moments(total, s, m, it)
+    return s, m, it, float(metrics[best]), b, beta
 
 
 def payment_linear_cross_validation(spark: SparkSession, root: str) -> DataFrame:
     """Penalty strength, mix and iterations chosen by 5-fold CV on training rows; test RMSE of the refit."""
     data = _vectors(imputed_split(spark, root), scaled=True).cache()
     train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
-    s, m, it, cv_rmse, model = cross_validate_linear(train)
-    test_rmse = regression_metrics(model.transform(test)).first()["rmse"]
+    s, m, it, cv_rmse, b, beta = cross_validate_linear(train)
+    test_rmse = regression_metrics(test.withColumn("prediction", prediction(FEATURES, b, beta))).first()["rmse"]
     data.unpersist()
     return spark.createDataFrame([(s, m, it, cv_rmse, test_rmse)],
                                  "strength double, mix double, iterations int, cv_rmse double, test_rmse double")
@@ -202,26 +188,26 @@ def payment_forecast(spark: SparkSession, root: str, out_dir: str | None = None,
     rows = split_payment_features(spark, root)
     data = _vectors(rows, scaled=True).cache()
     train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
-    s, m, it, cv_rmse, tuned = cross_validate_linear(train)
+    s, m, it, cv_rmse, b, beta = cross_validate_linear(train)
     spark.createDataFrame([(s, m, it, cv_rmse)], "strength double, mix double, iterations int, cv_rmse double") \
         .write.mode("overwrite").parquet(f"{path}/tuned_linear")
     indexer = VectorIndexer(inputCol="features", outputCol="indexed", maxCategories=4, handleInvalid="keep")
     models = {
         "ridge": LinearRegression(regParam=1.0, elasticNetParam=0.0, maxIter=5, solver="l-bfgs").fit(train),
         "lasso": LinearRegression(regParam=0.3, elasticNetParam=1.0, maxIter=5, solver="l-bfgs").fit(train),
-        "tuned_linear": tuned,
         "tree": Pipeline(stages=[indexer, DecisionTreeRegressor(featuresCol="indexed", maxDepth=5, seed=42)]).fit(train),
         "forest": Pipeline(stages=[indexer, RandomForestRegressor(featuresCol="indexed", numTrees=20, seed=42)]).fit(train),
         "boosted": Pipeline(stages=[indexer, GBTRegressor(featuresCol="indexed", maxIter=10, seed=42)]).fit(train),
     }
-    preds = None
+    preds = test.select(F.lit("tuned_linear").alias("model"), "order_id", "label",
+                        prediction(FEATURES, b, beta).alias("prediction"))
     for name, model in models.items():
         p = model.transform(test).select(F.lit(name).alias("model"), "order_id", "label", "prediction")
-        preds = p if preds is None else preds.unionByName(p)
+        preds = preds.unionByName(p)
     preds = preds.cache()
-    sample = (preds.withColumn("_h", hash32(1, F.col("order_id")))
-              .withColumn("_r", F.row_number().over(Window.partitionBy("model").orderBy("_h", "order_id")))
-              .where(F.col("_r") <= sample_rows).drop("_h", "_r"))
+    keyed = preds.withColumn("_h", hash32(1, F.col("order_id")))
+    sample = top_k_per_group(keyed, ["model"], [F.col("_h"), F.col("order_id")], sample_rows,
+                             rank_col="_r", salt_on="order_id").drop("_h", "_r")
     sample.write.mode("overwrite").parquet(f"{path}/label_vs_prediction_sample")
     err = F.col("label") - F.col("prediction")
     out = preds.groupBy("model").agg(F.count(F.lit(1)).alias("n_test"), F.sqrt(F.avg(err * err)).alias("rmse"))
