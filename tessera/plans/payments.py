@@ -8,6 +8,8 @@ This is a per-order regression, not a time-series forecast.
 
 from __future__ import annotations
 
+import numpy as np
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorIndexer
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
@@ -18,7 +20,8 @@ from tessera.functions.hashing import hash32, split_label, unit_hash
 from tessera.functions.scalar import VALID_SCORES, parse_ts
 from tessera.ml.features import assemble, category_index, category_values, fit_unit_variance, impute_mean
 from tessera.ml.metrics import binary_log_loss, regression_metrics
-from tessera.ml.linear import cross_validate_from_moments, fit_from_moments, moments_by, prediction
+from tessera.ml.linear import (cross_validate_from_moments, fit_from_moments, moments_by, prediction,
+                               sse_from_moments)
 from tessera.operators.ordering import top_k_per_group
 from tessera.plans.marketplace_features import (PAYMENT_FEATURES_SQL, payment_candidates, payment_feature_rows,
                                                 payment_features, with_payment_split)
@@ -124,17 +127,24 @@ def payment_ols(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "name string, value double")
 
 
-def payment_regularization_sweep(spark: SparkSession, root: str) -> DataFrame:
-    """Training RMSE and R^2 for seven L2 strengths, then five mixes at strength 0.5."""
+def payment_regularization_sweep(spark: SparkSession, root: str, iterations: int = 100) -> DataFrame:
+    """Training RMSE and R^2 for seven L2 strengths, then five mixes at strength 0.5.
+
+    All eleven fits come from one aggregate of the training moments.
+    """
     data = _vectors(imputed_split(spark, root), scaled=True)
-    train = data.where(F.col("split") == "train").cache()
+    train = data.where(F.col("split") == "train").withColumn("_all", F.lit(0))
+    mom = moments_by(train, FEATURES, "label", "_all").get(0)
     points = [(s, 0.0) for s in STRENGTHS] + [(0.5, m) for m in MIXES if m != 0.0]
     rows = []
     for s, m in points:
-        model = LinearRegression(regParam=s, elasticNetParam=m, maxIter=100).fit(train)
-        r = regression_metrics(model.transform(train)).first()
-        rows.append((s, m, r["rmse"], r["r2"]))
-    train.unpersist()
+        if mom is None:
+            rows.append((s, m, None, None))
+            continue
+        b, beta = fit_from_moments(mom, s, m, iterations)
+        sse = max(sse_from_moments(mom, b, beta), 0.0)
+        sst = mom.syy - mom.sy * mom.sy / mom.n
+        rows.append((s, m, float(np.sqrt(sse / mom.n)), None if sst <= 0 else float(1.0 - sse / sst)))
     return spark.createDataFrame(rows, "strength double, mix double, train_rmse double, train_r2 double")
 
 
