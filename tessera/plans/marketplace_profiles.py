@@ -213,3 +213,40 @@ def impute_product_measures(spark: SparkSession, root: str) -> DataFrame:
 
 IMPUTE_PRODUCT_MEASURES_SQL = "SELECT product_id, " + ", ".join(
     f"coalesce({c}::DOUBLE, avg({c}::DOUBLE) OVER ()) AS {c}" for c in PRODUCT_MEASURES) + " FROM products"
+
+
+def seller_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller: orders, delivered orders, share delivered after the estimate and mean delay in days.
+
+    An order counts for every seller with an item in it.  Delivered means both
+    the customer delivery and the estimated date parse; the delay is delivery
+    minus estimate in days (negative when early).  Pairs (seller, order) are
+    de-duplicated before the join, so a seller's many items in one order
+    count once and the join sees one row per pair.
+    """
+    pairs = read_table(spark, root, "order_items").select("seller_id", "order_id").dropDuplicates()
+    orders = distinct_orders(read_table(spark, root, "shop_orders").select(
+        "order_id", parse_ts("order_customer_delivery_date").alias("d"),
+        parse_ts("order_estimated_delivery_date").alias("e")))
+    joined = pairs.join(orders, "order_id")
+    delivered = F.col("d").isNotNull() & F.col("e").isNotNull()
+    delay = F.timestamp_diff("SECOND", F.col("e"), F.col("d")) / F.lit(86400.0)
+    return joined.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count(F.when(delivered, 1)).alias("delivered"),
+        F.try_divide(F.count(F.when(delivered & (F.col("d") > F.col("e")), 1)).cast("double"),
+                     F.count(F.when(delivered, 1))).alias("late_share"),
+        F.avg(F.when(delivered, delay)).alias("mean_delay_days"))
+
+
+SELLER_DELIVERY_PERFORMANCE_SQL = f"""
+WITH p AS (SELECT DISTINCT seller_id, order_id FROM order_items),
+o AS (SELECT DISTINCT order_id, {DUCK_TS.format(c='order_customer_delivery_date')} AS d,
+             {DUCK_TS.format(c='order_estimated_delivery_date')} AS e FROM shop_orders)
+SELECT seller_id, count(*)::BIGINT AS orders,
+       count(CASE WHEN d IS NOT NULL AND e IS NOT NULL THEN 1 END)::BIGINT AS delivered,
+       count(CASE WHEN d IS NOT NULL AND e IS NOT NULL AND d > e THEN 1 END)::DOUBLE
+         / nullif(count(CASE WHEN d IS NOT NULL AND e IS NOT NULL THEN 1 END), 0) AS late_share,
+       avg(CASE WHEN d IS NOT NULL AND e IS NOT NULL THEN date_diff('second', e, d) / 86400.0 END) AS mean_delay_days
+FROM p JOIN o USING (order_id) GROUP BY seller_id
+"""
