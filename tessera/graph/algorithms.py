@@ -62,15 +62,20 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, landmarks: DataFrame,
     links = edges.select("src", "dst").dropDuplicates().checkpoint()
     frontier = landmarks.select(F.col("id"), F.col("id").alias("landmark")).join(
         vertices.select("id"), "id").withColumn("hops", F.lit(0)).checkpoint()
-    reached = frontier
+    # Each round's frontier is checkpointed once; the reached set is their union,
+    # so no round rewrites the rows found by earlier rounds.
+    layers = [frontier]
     for hop in range(1, max_rounds + 1):
+        reached = layers[0]
+        for layer in layers[1:]:
+            reached = reached.unionByName(layer)
         step = (frontier.select(F.col("id").alias("dst"), "landmark").join(links, "dst")
                 .select(F.col("src").alias("id"), "landmark").dropDuplicates()
                 .join(reached.select("id", "landmark"), ["id", "landmark"], "left_anti")
                 .withColumn("hops", F.lit(hop))).checkpoint()
         if step.isEmpty():
             return reached
-        reached = reached.unionByName(step).checkpoint()
+        layers.append(step)
         frontier = step
     raise NotConverged(f"shortest paths still growing after {max_rounds} rounds")
 
