@@ -97,6 +97,31 @@ def assign_ids(df: DataFrame, order: Sequence[Column | str], out: str = "id") ->
     return df.withColumn(out, (F.row_number().over(w) - 1).cast("int"))
 
 
+def assign_fact_ids(df: DataFrame, order: Sequence[Column | str], out: str = "id") -> DataFrame:
+    """Consecutive 0-based ids by rank under ``order`` for a table of any size.
+
+    The rows are range-partitioned by ``order`` (a distributed sort); one small
+    job counts rows per partition, and each row's id is its partition's offset
+    plus its position inside the partition.  No step sees more than one
+    partition's rows, unlike a single ordered window.  Ties under ``order`` get
+    distinct ids in an unspecified order, so include a unique key for
+    reproducible ids.
+    """
+    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    sorted_df = sorted_df.persist()
+    counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect()
+    offsets, running = [], 0
+    for r in sorted(counts, key=lambda r: r["_part"]):
+        offsets.append((r["_part"], running))
+        running += r["_n"]
+    spark = df.sparkSession
+    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_part int, _offset long")
+    w = Window.partitionBy("_part").orderBy(*order)
+    return (sorted_df.join(F.broadcast(offset_df), "_part")
+            .withColumn(out, F.col("_offset") + F.row_number().over(w) - 1)
+            .drop("_part", "_offset"))
+
+
 def trim_outliers(df: DataFrame, col: str, k: float = 3.0) -> DataFrame:
     """Keep rows with col < mean + k * sample sd, strictly; NULL values are dropped.
 

@@ -47,6 +47,15 @@ def stream_lines(spark: SparkSession, source_dir: str, fmt: str = "text", glob:
                         files_per_batch)
 
 
+def stream_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Lines from a text socket as an unbounded frame with one column ``value``.
+
+    The socket source keeps no replayable offsets, so it suits interactive
+    use; restartable jobs read files.
+    """
+    return spark.readStream.format("socket").option("host", host).option("port", port).load()
+
+
 def _run(query_builder) -> StreamingQuery:
     """Process every file available now, in micro-batches of the configured size, then stop."""
     query = query_builder.trigger(availableNow=True).start()

@@ -136,3 +136,11 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, parts):
     got = sorted(tuple(r) for r in text.count_words(lines).collect())
     base = sorted(tuple(r) for r in text.word_counts(spark, sf001).collect())
     assert got == base
+
+
+def test_fact_ids_are_consecutive(spark):
+    df = spark.range(0, 3000, 1, 7).select(((F.col("id") * 7919) % 3001).alias("k"))
+    got = cleaning.assign_fact_ids(df, [F.col("k")], out="rid").collect()
+    ordered = sorted(got, key=lambda r: r.rid)
+    assert [r.rid for r in ordered] == list(range(3000))
+    assert [r.k for r in ordered] == sorted(r.k for r in got)
