@@ -2,12 +2,16 @@
 
 Images are rows, so every step is a Spark job over a table of images rather
 than a loop over files.  Pixel work runs on executors in Arrow batches
-(``mapInPandas`` / ``predict_batch_udf``) with NumPy; no row is handled in
-Python one at a time and nothing is collected to the driver.
+(``mapInPandas`` / ``predict_batch_udf``), one NumPy array operation per
+image; there is no row-at-a-time UDF and nothing is collected to the driver.
 
 Spark's image source decodes files with the JVM's decoders and stores pixels
 as bytes in BGR order with shape (height, width, channels).  Prepared images
 are RGB float arrays flattened row-major, with their shape in columns.
+
+Transforms yield bounded chunks; for large images also lower
+``spark.sql.execution.arrow.maxRecordsPerBatch`` (e.g. to 64) so the input
+batches handed to Python stay small.
 """
 
 from __future__ import annotations
@@ -21,6 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Images per output chunk of the pandas transforms: a prepared 150 x 150 RGB image is
+# about 270 KB of floats, so chunks of 64 keep each yielded batch near 17 MB whatever
+# the Arrow batch size (spark.sql.execution.arrow.maxRecordsPerBatch) is.
+CHUNK = 64
+
 PREPARED_SCHEMA = ("path string, split string, label string, copy int, height int, width int, channels int, "
                    "pixels array<float>")
 
@@ -64,11 +73,13 @@ def prepare_images(images: DataFrame, size: tuple[int, int] = (150, 150)) -> Dat
     height, width = size
 
     def prepare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            pixels = [(resize_nearest(_rgb(r), height, width).astype(np.float32) / 255.0).ravel()
-                      for _, r in pdf.iterrows()]
-            yield pd.DataFrame({"path": pdf["path"], "split": pdf["split"], "label": pdf["label"], "copy": 0,
-                                "height": height, "width": width, "channels": 3, "pixels": pixels})
+        for batch in batches:
+            for start in range(0, len(batch), CHUNK):
+                pdf = batch.iloc[start:start + CHUNK]
+                pixels = [(resize_nearest(_rgb(r), height, width).astype(np.float32) / 255.0).ravel()
+                          for _, r in pdf.iterrows()]
+                yield pd.DataFrame({"path": pdf["path"], "split": pdf["split"], "label": pdf["label"], "copy": 0,
+                                    "height": height, "width": width, "channels": 3, "pixels": pixels})
 
     return images.mapInPandas(prepare, PREPARED_SCHEMA)
 
@@ -99,15 +110,17 @@ def augment_images(prepared: DataFrame, copies: int = 2, seed: int = 42, shear:
             .withColumn("_seed", F.xxhash64(F.lit(seed), F.col("path"), F.col("copy"))))
 
     def augment(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for _, r in pdf.iterrows():
-                rng = np.random.default_rng(int(r["_seed"]) & 0xFFFFFFFFFFFF)
-                img = np.asarray(r["pixels"], dtype=np.float32).reshape(int(r["height"]), int(r["width"]), 3)
-                s = rng.uniform(-shear, shear)
-                z = rng.uniform(1.0 - zoom, 1.0 + zoom)
-                out.append(_affine(img, s, z, bool(rng.integers(0, 2))).ravel())
-            yield pdf.drop(columns=["_seed"]).assign(pixels=out)
+        for batch in batches:
+            for start in range(0, len(batch), CHUNK):
+                pdf = batch.iloc[start:start + CHUNK]
+                out = []
+                for _, r in pdf.iterrows():
+                    rng = np.random.default_rng(int(r["_seed"]) & 0xFFFFFFFFFFFF)
+                    img = np.asarray(r["pixels"], dtype=np.float32).reshape(int(r["height"]), int(r["width"]), 3)
+                    s = rng.uniform(-shear, shear)
+                    z = rng.uniform(1.0 - zoom, 1.0 + zoom)
+                    out.append(_affine(img, s, z, bool(rng.integers(0, 2))).ravel())
+                yield pdf.drop(columns=["_seed"]).assign(pixels=out)
 
     return rows.mapInPandas(augment, PREPARED_SCHEMA)
 
