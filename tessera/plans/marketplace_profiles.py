@@ -250,3 +250,39 @@ SELECT seller_id, count(*)::BIGINT AS orders,
        avg(CASE WHEN d IS NOT NULL AND e IS NOT NULL THEN date_diff('second', e, d) / 86400.0 END) AS mean_delay_days
 FROM p JOIN o USING (order_id) GROUP BY seller_id
 """
+
+
+def repeat_buyer_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per purchase year and month: buyers, first-time buyers and repeat buyers.
+
+    A buyer is a person (customer_unique_id).  A buyer is a repeat buyer in a
+    month if they had bought in an earlier month.  The work is two
+    aggregates and one join, all keyed by person: distinct (person, month)
+    pairs, each person's first month, and the pairs joined to it.
+    """
+    orders = read_table(spark, root, "shop_orders").select("customer_id", "order_purchase_timestamp")
+    buyers = read_table(spark, root, "buyers").select("customer_id", "customer_unique_id")
+    ts = parse_ts("order_purchase_timestamp")
+    pairs = (orders.join(buyers, "customer_id")
+             .select("customer_unique_id", (F.year(ts) * 100 + F.month(ts)).alias("ym"))
+             .where(F.col("ym").isNotNull()).dropDuplicates())
+    first = pairs.groupBy("customer_unique_id").agg(F.min("ym").alias("first_ym"))
+    tagged = pairs.join(first, "customer_unique_id")
+    return tagged.groupBy((F.col("ym") / 100).cast("int").alias("year"), (F.col("ym") % 100).cast("int").alias("month")).agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count(F.when(F.col("ym") == F.col("first_ym"), 1)).alias("first_time"),
+        F.count(F.when(F.col("ym") > F.col("first_ym"), 1)).alias("repeat"))
+
+
+REPEAT_BUYER_SHARE_SQL = f"""
+WITH p AS (SELECT DISTINCT b.customer_unique_id AS u,
+                  year({DUCK_TS.format(c='o.order_purchase_timestamp')}) * 100
+                  + month({DUCK_TS.format(c='o.order_purchase_timestamp')}) AS ym
+           FROM shop_orders o JOIN buyers b USING (customer_id)
+           WHERE {DUCK_TS.format(c='o.order_purchase_timestamp')} IS NOT NULL),
+f AS (SELECT u, min(ym) AS first_ym FROM p GROUP BY u)
+SELECT (ym // 100)::INTEGER AS year, (ym % 100)::INTEGER AS month, count(*)::BIGINT AS buyers,
+       count(CASE WHEN ym = first_ym THEN 1 END)::BIGINT AS first_time,
+       count(CASE WHEN ym > first_ym THEN 1 END)::BIGINT AS repeat
+FROM p JOIN f USING (u) GROUP BY 1, 2
+"""

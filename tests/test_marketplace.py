@@ -33,6 +33,7 @@ CASES = [
     (mp.revenue_by_category, mp.REVENUE_BY_CATEGORY_SQL),
     (mp.top_sellers_by_revenue, mp.TOP_SELLERS_BY_REVENUE_SQL),
     (mp.seller_delivery_performance, mp.SELLER_DELIVERY_PERFORMANCE_SQL),
+    (mp.repeat_buyer_share, mp.REPEAT_BUYER_SHARE_SQL),
     (mf.order_product_table, mf.ORDER_PRODUCT_TABLE_SQL),
     (mf.payment_features, mf.PAYMENT_FEATURES_SQL),
     (mf.payment_feature_stage_counts, mf.PAYMENT_FEATURE_STAGE_COUNTS_SQL),
