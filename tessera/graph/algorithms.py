@@ -110,12 +110,15 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         via_neighbours = (undirected.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("nl")), "dst")
                           .groupBy(F.col("src").alias("id")).agg(F.min("nl").alias("nl")))
         spread = (labels.join(via_neighbours, "id", "left")
-                  .select("id", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")))
+                  .select("id", F.col("label").alias("old"),
+                          F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")))
         jumped = (spread.join(spread.select(F.col("id").alias("label"), F.col("label").alias("ll")), "label", "left")
-                  .select("id", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label")))
-        jumped = materialize(jumped, f"labels-{round_no}")
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.isEmpty():
+                  .select("id", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"),
+                          (F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))) != F.col("old"))
+                          .alias("changed")))
+        # The old label travels with each row, so spotting a change needs no second join.
+        written = materialize(jumped, f"labels-{round_no}")
+        labels = written.select("id", "label")
+        if written.where(F.col("changed")).isEmpty():
             return labels.select("id", F.col("label").alias("component"))
     raise NotConverged(f"components still changing after {max_rounds} rounds")
