@@ -26,6 +26,7 @@ def test_text_csv_json_round_trips(spark, tmp_path):
     raw = files.scan_csv_raw(spark, out)
     assert set(dict(raw.dtypes).values()) == {"string"}
 
+    # Made-up people records for the test; the second one lacks a field.
     js = tmp_path / "people.json"
     js.write_text('{"name": "Ana"}\n{"name": "Bo", "age": 30}\n')
     people = files.scan_json(spark, str(js)).orderBy("name").collect()
@@ -33,6 +34,7 @@ def test_text_csv_json_round_trips(spark, tmp_path):
 
 
 def test_parse_delimited_dirty_fields(spark):
+    # Made-up "name, age" lines: a padded number, a decimal, a short line and a non-number.
     lines = spark.createDataFrame([("Ana, 29",), ("Bo,4.0",), ("Cy",), ("Di, n/a",)], "value string")
     schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("age", T.IntegerType())])
     got = [tuple(r) for r in files.parse_delimited(lines, ",", schema).collect()]
@@ -40,6 +42,7 @@ def test_parse_delimited_dirty_fields(spark):
 
 
 def test_sql_over_views(spark):
+    # Made-up employees for the test.
     emp = spark.createDataFrame([("a", "Sales", 100), ("b", "Sales", 160), ("c", "Finance", 120)],
                                 "name string, dept string, salary long")
     got = files.sql_over_views(spark, "SELECT dept, avg(salary) AS m FROM emp GROUP BY dept", emp=emp)
