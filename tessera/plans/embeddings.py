@@ -21,13 +21,23 @@ from tessera.sources.tables import read_table
 SPLITS = [("train", 0.6), ("validation", 0.8)]
 
 
+def complete_vectors(emb: DataFrame, width: int) -> DataFrame:
+    """Rows whose embedding holds at least ``width`` values, none of them NULL or NaN."""
+    e = F.col("embedding")
+    return emb.where(e.isNotNull() & (F.size(e) >= width)
+                     & F.forall(F.slice(e, 1, width), lambda x: x.isNotNull() & ~F.isnan(x)))
+
+
 def _split(df: DataFrame) -> DataFrame:
     return df.withColumn("split", split_label(unit_hash(42, F.col("vec_id").cast("string")), SPLITS, "test"))
 
 
 def dense_feature_rows(spark: SparkSession, root: str) -> DataFrame:
-    """All 64 embedding values as features; label 1 when value 0 exceeds value 1; split 60/20/20."""
-    emb = read_table(spark, root, "embeddings")
+    """All 64 embedding values as features; label 1 when value 0 exceeds value 1; split 60/20/20.
+
+    Rows without a complete vector are left out.
+    """
+    emb = complete_vectors(read_table(spark, root, "embeddings"), 64)
     e = F.col("embedding")
     rows = emb.select("vec_id", array_to_vector(F.transform(e, lambda x: x.cast("double"))).alias("features"),
                       F.when(F.get(e, 0) > F.get(e, 1), 1.0).otherwise(0.0).alias("label"))
@@ -66,8 +76,11 @@ def extracted_feature_classifier(spark: SparkSession, root: str, epochs: int = 5
 
 
 def short_vector_rows(spark: SparkSession, root: str) -> DataFrame:
-    """First 8 embedding values as features; label = position of the largest of the first three."""
-    emb = read_table(spark, root, "embeddings")
+    """First 8 embedding values as features; label = position of the largest of the first three.
+
+    Rows without 8 complete values are left out.
+    """
+    emb = complete_vectors(read_table(spark, root, "embeddings"), 8)
     e = F.col("embedding")
     a, b, c = F.get(e, 0), F.get(e, 1), F.get(e, 2)
     label = F.when((a >= b) & (a >= c), 0.0).when(b >= c, 1.0).otherwise(2.0)
