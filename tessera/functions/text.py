@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters kept by normalisation: ASCII letters, ASCII digits and the space U+0020.
-NON_WORD_CHARS = "[^A-Za-z0-9 ]"
+# Runs of other characters are deleted in one match each.
+NON_WORD_CHARS = "[^A-Za-z0-9 ]+"
 # Line breaks: \r\n, a lone \r or a lone \n.
 LINE_BREAK = "\r\n|\r|\n"
 

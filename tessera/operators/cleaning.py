@@ -146,6 +146,18 @@ def sample_rows(df: DataFrame, fraction: float, key: Sequence[str] | None = None
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the input has fewer partitions.
+
+    A small file holding a lot of CPU-heavy work (long texts) is read by one
+    task; spreading it first lets every core tokenise.  A large input already
+    has at least as many partitions as cores and is returned unchanged, so no
+    shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def union_all(*dfs: DataFrame) -> DataFrame:
     """Bag union by column name; duplicates are kept."""
     out = dfs[0]

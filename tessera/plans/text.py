@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.scalar import VALID_SCORES
 from tessera.functions.text import line_breaks_to_spaces, normalize_text, normalized_tokens
+from tessera.operators.cleaning import spread
 from tessera.operators.ordering import top_k_per_group
 from tessera.session import output_path
 from tessera.sources.sinks import write_sorted_csv
@@ -20,8 +21,11 @@ from tessera.sources.tables import read_table
 
 
 def count_words(lines: DataFrame, col: str = "value") -> DataFrame:
-    """Frequency table ``(word, count)`` of normalised words in a text column."""
-    return (normalized_tokens(lines, col, "word")
+    """Frequency table ``(word, count)`` of normalised words in a text column.
+
+    An input with fewer partitions than cores is spread first (see ``spread``).
+    """
+    return (normalized_tokens(spread(lines.select(col)), col, "word")
             .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
 
