@@ -84,11 +84,11 @@ def equal_width_edges(lo: float, hi: float, bins: int) -> list[float]:
 
 
 def band_of(col: Column, edges: Sequence[float]) -> Column:
-    """Number of edges strictly below the value: right-closed bands, the minimum in band 0."""
+    """Number of edges strictly below the value: right-closed bands, the minimum in band 0; NULL stays NULL."""
     total = F.lit(0)
     for e in edges:
         total = total + F.when(col > F.lit(e), 1).otherwise(0)
-    return total.cast("int")
+    return F.when(col.isNotNull(), total.cast("int"))
 
 
 def equal_width_labels(df: DataFrame, col: str, bins: int = 5, out: str = "band",

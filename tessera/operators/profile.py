@@ -177,9 +177,13 @@ def _widen(lo: float, hi: float) -> tuple[float, float]:
 
 
 def equal_width_bin(col: Column, lo: float, hi: float, bins: int) -> Column:
-    """Left-closed equal-width bin 0..bins-1 of ``col`` over [lo, hi]; the maximum falls in the last bin."""
+    """Left-closed equal-width bin 0..bins-1 of ``col`` over [lo, hi]; the maximum falls in the last bin.
+
+    NULL and NaN get no bin (``least`` alone would put a NULL in the last bin).
+    """
     w = (hi - lo) / bins
-    return F.least(F.floor((col - F.lit(lo)) / F.lit(w)), F.lit(bins - 1)).cast("int")
+    binned = F.least(F.floor((col - F.lit(lo)) / F.lit(w)), F.lit(bins - 1)).cast("int")
+    return F.when(col.isNotNull() & ~F.isnan(col), binned)
 
 
 def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
@@ -205,26 +209,57 @@ def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
 
 
 def pair_density(df: DataFrame, a: str, b: str, bins: int, out_a: str, out_b: str) -> DataFrame:
-    """Joint counts of two columns over a bins x bins grid of equal-width bins; non-empty cells only."""
+    """Joint counts of two columns over a bins x bins grid of equal-width bins; non-empty cells only.
+
+    Rows where either value is NULL are left out.
+    """
     vals = df.select(_dbl(a).alias("a"), _dbl(b).alias("b"))
     row = vals.agg(F.min("a"), F.max("a"), F.min("b"), F.max("b")).first()
     if row[0] is None or row[2] is None:
         return df.sparkSession.createDataFrame([], f"{out_a} int, {out_b} int, count long")
     alo, ahi = _widen(row[0], row[1])
     blo, bhi = _widen(row[2], row[3])
-    return (vals.groupBy(equal_width_bin(F.col("a"), alo, ahi, bins).alias(out_a),
-                         equal_width_bin(F.col("b"), blo, bhi, bins).alias(out_b))
+    return (vals.where(F.col("a").isNotNull() & F.col("b").isNotNull())
+            .groupBy(equal_width_bin(F.col("a"), alo, ahi, bins).alias(out_a),
+                     equal_width_bin(F.col("b"), blo, bhi, bins).alias(out_b))
             .agg(F.count(F.lit(1)).alias("count")))
 
 
-def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
+def pair_density_matrix(df: DataFrame, cols: Sequence[str], bins: int) -> DataFrame:
+    """Joint counts of every column pair over a bins x bins grid: the scatter matrix as a table.
+
+    Each column is binned once (one bounds aggregate for all columns); the
+    pairs are then exploded per row and counted in one aggregate:
+    ``a, b, a_bin, b_bin, count`` for non-empty cells of rows where both are non-NULL.
+    """
+    row = df.agg(*[F.min(_dbl(c)).alias(f"lo{i}") for i, c in enumerate(cols)],
+                 *[F.max(_dbl(c)).alias(f"hi{i}") for i, c in enumerate(cols)]).first()
+    binned = []
+    for i, c in enumerate(cols):
+        if row[f"lo{i}"] is None:
+            binned.append(F.lit(None).cast("int").alias(f"_b{i}"))
+            continue
+        lo, hi = _widen(row[f"lo{i}"], row[f"hi{i}"])
+        binned.append(equal_width_bin(_dbl(c), lo, hi, bins).alias(f"_b{i}"))
+    pairs = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"_b{i}").alias("a_bin"),
+                               F.col(f"_b{j}").alias("b_bin"))
+                      for i, a in enumerate(cols) for j, b in enumerate(cols) if j > i])
+    return (df.select(*binned).select(F.inline(pairs))
+            .where(F.col("a_bin").isNotNull() & F.col("b_bin").isNotNull())
+            .groupBy("a", "b", "a_bin", "b_bin").agg(F.count(F.lit(1)).alias("count")))
+
+
+def box_stats(df: DataFrame, col: str, by: str | None = None) -> DataFrame:
     """Box-plot numbers per group: n, q1, median, q3, whiskers and outlier count.
 
     Whiskers are the most extreme values within 1.5 IQR of the quartiles.  The
     quartiles come from ``exact_quantiles``; the whiskers and outliers are one
     more aggregate over the distinct values with their multiplicity, joined to
-    the per-group fences (one row per group).
+    the per-group fences (one row per group).  Without ``by`` the whole column
+    is one group, labelled ``all``.
     """
+    if by is None:
+        df, by = df.withColumn("group", F.lit("all")), "group"
     vals = df.select(F.col(by), _dbl(col).alias("v")).where(F.col("v").isNotNull())
     counts = vals.groupBy(by, "v").agg(F.count(F.lit(1)).alias("c"))
     qs = exact_quantiles(vals, "v", [0.25, 0.5, 0.75], by=[by]).groupBy(by).agg(

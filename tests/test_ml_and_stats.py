@@ -206,3 +206,18 @@ def test_linear_moments_solver(spark):
     assert sse_from_moments(per[2], bb, bw) == pytest.approx(direct, rel=1e-9)
     scores = cross_validate_from_moments(per, [(0.0, 0.0, 1), (1.0, 0.0, 1)])
     assert scores[0] < scores[1]
+
+
+def test_pair_density_matrix_and_ungrouped_box(spark):
+    from tessera.operators.profile import box_stats, pair_density, pair_density_matrix
+    rng = np.random.default_rng(2)
+    rows = [(float(a), float(b), float(c)) for a, b, c in rng.normal(0, 1, (300, 3))] + [(None, 1.0, 2.0)]
+    df = spark.createDataFrame(rows, "x double, y double, z double")
+    m = pair_density_matrix(df, ["x", "y", "z"], 5)
+    assert {(r.a, r.b) for r in m.select("a", "b").distinct().collect()} == {("x", "y"), ("x", "z"), ("y", "z")}
+    xy = {(r.a_bin, r.b_bin): r["count"] for r in m.where("a = 'x' AND b = 'y'").collect()}
+    two = {(r.p, r.q): r["count"] for r in pair_density(df.dropna(subset=["x"]), "x", "y", 5, "p", "q").collect()}
+    assert xy == two and sum(xy.values()) == 300
+    box = box_stats(df, "z").first()
+    vals = sorted(r[2] for r in rows)
+    assert box.n == 301 and box.median == pytest.approx(_pandas_quantile(vals, 0.5))
