@@ -100,15 +100,16 @@ def equal_width_labels(df: DataFrame, col: str, bins: int = 5, out: str = "band"
     src = fit_on if fit_on is not None else df
     row = src.agg(F.min(_dbl(col)).alias("lo"), F.max(_dbl(col)).alias("hi")).first()
     if row["lo"] is None or row["lo"] == row["hi"]:
-        return df.withColumn(out, F.lit(0))
+        return df.withColumn(out, F.when(_dbl(col).isNotNull(), F.lit(0)))
     return df.withColumn(out, band_of(_dbl(col), equal_width_edges(row["lo"], row["hi"], bins)))
 
 
 def category_values(train: DataFrame, cols: Sequence[str], max_categories: int = 4) -> dict[str, list[float]]:
     """For each column with at most ``max_categories`` distinct training values, its sorted values.
 
-    Each column is checked with one bounded aggregate: distinct values are
-    collected only up to ``max_categories + 1`` by first counting them.
+    One aggregate counts the distinct values of every column; the values
+    themselves reach the driver only for columns with at most
+    ``max_categories`` of them.
     """
     counts = train.agg(*[F.count_distinct(_dbl(c)).alias(c) for c in cols]).first()
     out: dict[str, list[float]] = {}

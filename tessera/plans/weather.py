@@ -173,7 +173,8 @@ def rain_tomorrow_tree_tuning(spark: SparkSession, root: str, folds: int = 10) -
     def score(pred: DataFrame) -> float:
         return accuracy(pred).first()["accuracy"] or 0.0
 
-    metrics = cross_validate(train, points, fit, score, folds, canonical=lambda p: (p[0], child_rows(p[1]), p[2]))
+    metrics = cross_validate(train, points, fit, score, folds, canonical=lambda p: (p[0], child_rows(p[1]), p[2]),
+                             parallelism=16)
     best = max(range(len(points)), key=lambda i: (metrics[i], -i))
     d, s, imp = points[best]
     model = fit(train, points[best])
