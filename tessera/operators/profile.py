@@ -14,8 +14,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Buckets used to split each group's sorted distinct values for exact quantiles.
+# Buckets used to split each group's sorted distinct values for exact quantiles,
+# and the distinct-value count above which a bucket is split again.
 QUANTILE_BUCKETS = 1024
+BUCKET_SPLIT_ABOVE = 100_000
 
 
 def _dbl(c: str) -> Column:
@@ -81,7 +83,7 @@ def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
-                    buckets: int = QUANTILE_BUCKETS) -> DataFrame:
+                    buckets: int = QUANTILE_BUCKETS, split_above: int = BUCKET_SPLIT_ABOVE) -> DataFrame:
     """Exact quantiles with linear interpolation, per group: ``(by..., p, q)``.
 
     The quantile at p interpolates between the sorted values at 0-based
@@ -89,11 +91,14 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     values are ignored.
 
     Distributed in four steps, none of which puts a whole group in one task:
-    1. count each distinct value per group (map-side combined);
-    2. cut each group's value range into ``buckets`` equal-width buckets and
-       take running counts over the bucket totals (at most ``buckets`` rows
-       per group);
-    3. rank the distinct values within their bucket, giving each value its
+    1. count each distinct value per group (map-side combined), so a value
+       repeated a billion times is one row;
+    2. cut each group's value range into ``buckets`` equal-width buckets; a
+       bucket holding more than ``split_above`` distinct values (one far
+       outlier can squeeze most values into one bucket) is cut again into
+       ``buckets`` equal-width sub-buckets over its own range;
+    3. take running counts over the (sub-)bucket totals per group and rank
+       the distinct values within their (sub-)bucket, giving each value its
        range of 0-based positions;
     4. pick the values holding the target positions and interpolate.
     """
@@ -106,10 +111,19 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
                                        F.sum("_c").alias("_n"))
     if not by:
         ranges = F.broadcast(ranges)  # one row
-    width = F.col("_hi") - F.col("_lo")
-    bucket = F.when(width > 0, F.least(F.floor((F.col("_v") - F.col("_lo")) / width * buckets),
-                                       F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
-    counted = counts.join(ranges, keys).withColumn("_b", bucket)
+
+    def bucket_of(lo: Column, hi: Column) -> Column:
+        width = hi - lo
+        return F.when(width > 0, F.least(F.floor((F.col("_v") - lo) / width * buckets),
+                                         F.lit(buckets - 1))).otherwise(F.lit(0)).cast("long")
+
+    first = counts.join(ranges.select(*keys, "_lo", "_hi"), keys).withColumn("_b1", bucket_of(F.col("_lo"), F.col("_hi")))
+    spans = first.groupBy(*keys, "_b1").agg(F.count(F.lit(1)).alias("_d"), F.min("_v").alias("_blo"),
+                                            F.max("_v").alias("_bhi"))
+    sub = F.when(F.col("_d") > split_above, bucket_of(F.col("_blo"), F.col("_bhi"))).otherwise(F.lit(0))
+    counted = (first.join(spans, keys + ["_b1"])
+               .withColumn("_b", F.col("_b1") * buckets + sub)
+               .select(*keys, "_v", "_c", "_b"))
     per_bucket = counted.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.withColumn("_before", F.coalesce(F.sum("_bc").over(before), F.lit(0)))
