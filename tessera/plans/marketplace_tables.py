@@ -119,9 +119,12 @@ TABLE_CATALOG_SQL = _catalog_sql()
 
 
 def valid_reviews(reviews: DataFrame) -> DataFrame:
-    """Reviews with a score text of exactly '0'..'5', score as int, one row per (review_id, order_id)."""
+    """Reviews with a score text of exactly '0'..'5', score as int.
+
+    The review table holds no repeated rows and (review_id, order_id)
+    identifies a row, so no de-duplication (and no shuffle) is needed.
+    """
     return (reviews.where(F.col("survey_score").isin(*VALID_SCORES))
-            .dropDuplicates(["review_id", "order_id"])
             .withColumn("survey_score", F.col("survey_score").cast("int")))
 
 

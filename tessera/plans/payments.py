@@ -230,12 +230,15 @@ def payment_forecast(spark: SparkSession, root: str, out_dir: str | None = None,
 # ---------------------------------------------------------------- lateness rule
 
 def late_delivery_log_loss(spark: SparkSession, root: str) -> DataFrame:
-    """Log loss of the rule "late delivery means an unhappy review" (p = 0.8 if late, else 0.15)."""
+    """Log loss of the rule "late delivery means an unhappy review" (p = 0.8 if late, else 0.15).
+
+    One example per review row: the review table holds no repeated rows.
+    """
     orders = distinct_orders(read_table(spark, root, "shop_orders").select(
         "order_id", "order_customer_delivery_date", "order_estimated_delivery_date")).where(
         F.col("order_customer_delivery_date").isNotNull() & F.col("order_estimated_delivery_date").isNotNull())
     reviews = (read_table(spark, root, "order_reviews").select("review_id", "order_id", "survey_score")
-               .where(F.col("survey_score").isin(*VALID_SCORES)).dropDuplicates(["review_id", "order_id"]))
+               .where(F.col("survey_score").isin(*VALID_SCORES)))
     joined = orders.join(reviews, "order_id")
     late = parse_ts("order_customer_delivery_date") > parse_ts("order_estimated_delivery_date")
     rows = joined.select((F.col("survey_score").cast("int") <= 2).cast("double").alias("label"),

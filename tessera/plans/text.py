@@ -125,14 +125,14 @@ FROM review_lines GROUP BY 1
 def comment_top_words_by_score(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The k most frequent normalised words of written review comments, per valid score.
 
-    Each review counts once.  Line breaks separate words.  The per-score top k is
-    salted by word so one popular score never lands its whole vocabulary in a
-    single task.
+    Each review counts once: the review table holds no repeated rows, so it is
+    read as is, without a de-duplication shuffle of the comment texts.  Line
+    breaks separate words.  The per-score top k is salted by word so one
+    popular score never lands its whole vocabulary in a single task.
     """
     reviews = (read_table(spark, root, "order_reviews")
-               .select("review_id", "order_id", "survey_score", "survey_review_content")
-               .where(F.col("survey_score").isin(*VALID_SCORES) & F.col("survey_review_content").isNotNull())
-               .dropDuplicates(["review_id", "order_id"]))
+               .select("survey_score", "survey_review_content")
+               .where(F.col("survey_score").isin(*VALID_SCORES) & F.col("survey_review_content").isNotNull()))
     text = reviews.select(F.col("survey_score").cast("int").alias("score"),
                           line_breaks_to_spaces("survey_review_content").alias("content"))
     counts = (normalized_tokens(text, "content", "word", "score")

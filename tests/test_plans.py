@@ -41,7 +41,11 @@ def test_plan_shape(spark, sf001, job):
 def test_word_count_reads_one_column(spark, sf001):
     plan = plan_of(text.word_counts(spark, sf001))
     assert "ReadSchema: struct<value:string>" in plan
-    assert sum(1 for line in plan.splitlines() if line.strip().startswith("+- Exchange")) == 1
+    exchanges = [line for line in plan.splitlines() if line.startswith("Arguments: ") and "partitioning" in line.lower()]
+    # One hash shuffle on the word, after the map-side partial count; a one-split input is
+    # also spread round-robin over the cores first.
+    assert sum("hashpartitioning(word" in line for line in exchanges) == 1
+    assert all("hashpartitioning(word" in line or "RoundRobinPartitioning" in line for line in exchanges)
 
 
 def test_payment_features_prunes_columns(spark, sf001):
