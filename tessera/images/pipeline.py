@@ -25,6 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+import tessera
+from tessera.session import ship_package
+
 # Images per output chunk of the pandas transforms: a prepared 150 x 150 RGB image is
 # about 270 KB of floats, so chunks of 64 keep each yielded batch near 17 MB whatever
 # the Arrow batch size (spark.sql.execution.arrow.maxRecordsPerBatch) is.
@@ -71,6 +74,7 @@ def resize_nearest(img: np.ndarray, height: int, width: int) -> np.ndarray:
 def prepare_images(images: DataFrame, size: tuple[int, int] = (150, 150)) -> DataFrame:
     """Resize every image to ``size`` (nearest neighbour) and scale pixels by 1/255, as RGB floats."""
     height, width = size
+    ship_package(images.sparkSession, tessera)
 
     def prepare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -105,6 +109,7 @@ def augment_images(prepared: DataFrame, copies: int = 2, seed: int = 42, shear:
     of the seed, the image path and the copy number, so the copies are the
     same on every run and under any partitioning.  Copies are numbered 1..copies.
     """
+    ship_package(prepared.sparkSession, tessera)
     rows = (prepared.where(F.col("split") == split)
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
             .withColumn("_seed", F.xxhash64(F.lit(seed), F.col("path"), F.col("copy"))))
@@ -155,6 +160,7 @@ def extract_features(prepared: DataFrame, make_model: Callable[[], Callable[[np.
     ``make_model`` is called once per Python worker and returns a function
     from a (batch, n_inputs) array to (batch, n_features).
     """
+    ship_package(prepared.sparkSession, tessera)
     udf = predict_batch_udf(make_model, return_type=T.ArrayType(T.FloatType()), batch_size=batch_size,
                             input_tensor_shapes=[[n_inputs]])
     return prepared.select("path", "split", "label", "copy", udf(F.col("pixels")).alias("features"))

@@ -9,8 +9,11 @@ gets a fresh temporary folder, which is what tests and single-machine runs use.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 
@@ -60,3 +63,34 @@ def output_path(spark: SparkSession, name: str) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run's intermediate tables."""
     return f"{checkpoint_root(spark).rstrip('/')}/tessera-scratch/{name}-{uuid.uuid4().hex}"
+
+
+_SHIPPED: dict[tuple[int, str], str] = {}
+
+
+def ship_package(spark: SparkSession, package: ModuleType) -> str:
+    """Make a top-level package importable by the executors' Python workers.
+
+    Functions run by ``mapInPandas`` or a pandas UDF refer to module-level
+    helpers, which the workers import by name.  The package is zipped once per
+    SparkContext and added with ``addPyFile``, the programmatic form of
+    ``--py-files``; a deployment that already ships it loses nothing.
+    """
+    sc = spark.sparkContext
+    key = (id(sc), package.__name__)
+    if key in _SHIPPED:
+        return _SHIPPED[key]
+    root = os.path.dirname(os.path.abspath(package.__file__))
+    parent = os.path.dirname(root)
+    target = os.path.join(tempfile.mkdtemp(prefix="pyfiles-"), f"{package.__name__}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            if "__pycache__" in folder:
+                continue
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(target)
+    _SHIPPED[key] = target
+    return target
