@@ -46,6 +46,11 @@ def tokenize(df: DataFrame, col: Column | str, keep_empty: bool = False, out: st
 
 
 def normalized_tokens(df: DataFrame, col: Column | str, out: str = "word", *carry: str) -> DataFrame:
-    """Normalised, non-empty tokens of a text column, one row each, carrying extra columns."""
-    exploded = df.select(*carry, F.explode(F.split(normalize_text(col), " ")).alias(out))
+    """Normalised, non-empty tokens of a text column, one row each, carrying extra columns.
+
+    Trimming is skipped here: it only removes leading and trailing spaces, whose
+    empty tokens are dropped anyway.
+    """
+    cleaned = F.lower(F.regexp_replace(_col(col), NON_WORD_CHARS, ""))
+    exploded = df.select(*carry, F.explode(F.split(cleaned, " ")).alias(out))
     return exploded.where(F.col(out) != "")
