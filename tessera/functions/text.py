@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Characters kept by normalisation: ASCII letters, ASCII digits and the space U+0020.
 # Runs of other characters are deleted in one match each.
 NON_WORD_CHARS = "[^A-Za-z0-9 ]+"
+# The ASCII characters that normalisation deletes (controls, punctuation, symbols), built by rule.
+ASCII_NON_WORD = "".join(chr(c) for c in range(128) if not (chr(c).isalnum() or c == 32))
 # Line breaks: \r\n, a lone \r or a lone \n.
 LINE_BREAK = "\r\n|\r|\n"
 
@@ -16,13 +18,25 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_non_word(col: Column | str) -> Column:
+    """Delete every character except ASCII letters, digits and the space.
+
+    A line whose character count equals its byte count is pure ASCII; there a
+    character-map ``translate`` does the deletion, which is several times
+    cheaper than a regular expression.  Other lines use the regex.
+    """
+    c = _col(col)
+    return F.when(F.length(c) == F.octet_length(c), F.translate(c, ASCII_NON_WORD, "")).otherwise(
+        F.regexp_replace(c, NON_WORD_CHARS, ""))
+
+
 def normalize_text(col: Column | str) -> Column:
     """Delete every character except ASCII letters, digits and the space, then lower-case and trim.
 
     Deletion glues neighbours, so "don't" becomes "dont"; tabs and accented
     letters vanish as well.  ``trim`` removes spaces only.
     """
-    return F.trim(F.lower(F.regexp_replace(_col(col), NON_WORD_CHARS, "")))
+    return F.trim(F.lower(strip_non_word(col)))
 
 
 def line_breaks_to_spaces(col: Column | str) -> Column:
@@ -51,6 +65,6 @@ def normalized_tokens(df: DataFrame, col: Column | str, out: str = "word", *carr
     Trimming is skipped here: it only removes leading and trailing spaces, whose
     empty tokens are dropped anyway.
     """
-    cleaned = F.lower(F.regexp_replace(_col(col), NON_WORD_CHARS, ""))
+    cleaned = F.lower(strip_non_word(col))
     exploded = df.select(*carry, F.explode(F.split(cleaned, " ")).alias(out))
     return exploded.where(F.col(out) != "")

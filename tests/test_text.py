@@ -40,3 +40,15 @@ def test_normalisation_edge_cases(spark):
     assert got == ["dont  stopnow", "", "", "caf t", ""]
     counts = dict(text.count_words(df).collect())
     assert counts == {"dont": 1, "stopnow": 1, "caf": 1, "t": 1}
+
+
+def test_ascii_fast_path_equals_regex(spark):
+    from pyspark.sql import functions as F
+    from tessera.functions.text import NON_WORD_CHARS, strip_non_word
+    # Made-up lines mixing ASCII punctuation, controls, accents, emoji and the Kelvin sign.
+    rows = [("plain ascii, with: punct! (and) [brackets] {x} ~^`|\\\\",), ("tab\there\x01\x7f",),
+            ("café ÉTÉ 😀 K",), ("",), (None,), ("  spaced  out  ",)]
+    df = spark.createDataFrame(rows, "value string")
+    got = df.select(strip_non_word("value").alias("a"),
+                    F.regexp_replace("value", NON_WORD_CHARS, "").alias("b")).collect()
+    assert all(r.a == r.b for r in got)
