@@ -74,7 +74,8 @@ def ship_package(spark: SparkSession, package: ModuleType) -> str:
     Functions run by ``mapInPandas`` or a pandas UDF refer to module-level
     helpers, which the workers import by name.  The package is zipped once per
     SparkContext and added with ``addPyFile``, the programmatic form of
-    ``--py-files``; a deployment that already ships it loses nothing.
+    ``--py-files``; a deployment that already ships it loses nothing.  The zip
+    only has to exist on the driver: Spark serves it to every executor.
     """
     sc = spark.sparkContext
     key = (id(sc), package.__name__)
