@@ -152,8 +152,10 @@ def spread(df: DataFrame) -> DataFrame:
     A small file holding a lot of CPU-heavy work (long texts) is read by one
     task; spreading it first lets every core tokenise.  A large input already
     has at least as many partitions as cores and is returned unchanged, so no
-    shuffle is added at scale.
+    shuffle is added at scale.  Streaming frames are returned unchanged.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 

@@ -82,3 +82,14 @@ def test_table_jobs_match_sql(spark, sf001):
     assert_same_rows(jobs.stream_ingest_orders(spark, sf001), duck(sf001, jobs.STREAM_INGEST_ORDERS_SQL))
     assert_same_rows(jobs.stream_orders_per_day(spark, sf001), duck(sf001, jobs.STREAM_ORDERS_PER_DAY_SQL))
     assert jobs.stream_batch_preview(spark, sf001).count() <= 10
+
+
+def test_normalised_counts_on_a_stream(spark, sf001, tmp_path):
+    from tessera.plans import text
+    src = str(tmp_path / "lines")
+    _deliver(_stage(spark, sf001, "review_lines", src, 2), src)
+    counts = text.count_words(jobs.stream_lines(spark, src, fmt="parquet"))
+    query = (counts.writeStream.outputMode("complete").format("memory").queryName("stream_norm_counts")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert_same_rows(spark.sql("SELECT * FROM stream_norm_counts"), duck(sf001, text.WORD_COUNTS_SQL))
