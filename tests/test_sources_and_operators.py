@@ -65,10 +65,12 @@ def test_write_sorted_csv_single_file(spark, tmp_path):
 def test_export_training_sets(spark, tmp_path):
     df = spark.createDataFrame([(1, 0.5, 2.0, "train"), (0, 1.5, 3.0, "test")], "y int, a double, b double, split string")
     out = sinks.export_training_sets(df, "y", ["a", "b"], str(tmp_path / "sets"))
-    train = open(glob.glob(out["labelled"] + "/split=train/part-*.csv")[0]).read().strip()
-    assert train == "1,0.5,2.0"
-    scoring = open(glob.glob(out["scoring"] + "/part-*.csv")[0]).read().strip()
-    assert scoring == "1.5,3.0"
+
+    def lines(folder):
+        return [line.strip() for p in sorted(glob.glob(folder + "/part-*.csv")) for line in open(p) if line.strip()]
+
+    assert lines(out["labelled"] + "/split=train") == ["1,0.5,2.0"]
+    assert lines(out["scoring"]) == ["1.5,3.0"]
 
 
 def test_cleaning_operators(spark):
