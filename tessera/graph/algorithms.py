@@ -83,42 +83,53 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, landmarks: DataFrame,
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     """Components ignoring direction, labelled by their smallest vertex id: ``(id, component)``.
 
-    Min-label propagation with pointer jumping: each round a vertex takes the
-    smallest label among itself and its neighbours, then the label of its
-    label.  Jumping makes labels travel along chains in a logarithmic number
-    of rounds.  The loop ends when a round changes no label.
-
-    Each round's labels are written as a Parquet table below the checkpoint
-    folder and read back.  (``checkpoint()`` would keep the constraints the
-    optimizer inferred for the old plan, and with ``least`` over labels those
-    grow with every round.)
+    Alternates two star operations on the edge list. The *large star* of a
+    vertex ties its larger neighbours to the smallest vertex around it; the
+    *small star* does so with its smaller neighbours and itself. Every round
+    keeps the components and flattens them, until each vertex hangs directly
+    on the smallest one of its component. Rounds grow with the logarithm of
+    the longest path, and the list never holds more edges than at the start.
+
+    Only the smallest neighbour per vertex is looked up. It is found by an
+    aggregate that sums up hubs in every task, and the hub's edges are dealt
+    to ``HUB_SLICES`` partitions for the lookup. Each round is a Parquet table below
+    the checkpoint folder, so a lost executor costs no earlier round. An edge
+    with a missing end links nothing.
     """
     spark = vertices.sparkSession
-    checkpoint_root(spark)
     base = scratch_path(spark, "components")
 
-    def materialize(df: DataFrame, name: str) -> DataFrame:
-        path = f"{base}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
+    def materialize(df: DataFrame, name: str) -> tuple[DataFrame, tuple]:
+        df.write.parquet(f"{base}/{name}")
+        written = spark.read.parquet(f"{base}/{name}")
+        mark = written.agg(F.count(F.lit(1)), F.sum(F.xxhash64("low", "high").cast("decimal(20,0)"))).first()
+        return written, tuple(mark)
 
-    undirected = materialize(
-        edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst")).dropDuplicates(), "edges")
-    labels = materialize(vertices.select("id").dropDuplicates().withColumn("label", F.col("id")), "labels-0")
+    links, mark = materialize(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high")).distinct(), "links-0")
     for round_no in range(1, max_rounds + 1):
-        via_neighbours = (undirected.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("nl")), "dst")
-                          .groupBy(F.col("src").alias("id")).agg(F.min("nl").alias("nl")))
-        spread = (labels.join(via_neighbours, "id", "left")
-                  .select("id", F.col("label").alias("old"),
-                          F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")))
-        jumped = (spread.join(spread.select(F.col("id").alias("label"), F.col("label").alias("ll")), "label", "left")
-                  .select("id", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"),
-                          (F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))) != F.col("old"))
-                          .alias("changed")))
-        # The old label travels with each row, so spotting a change needs no second join.
-        written = materialize(jumped, f"labels-{round_no}")
-        labels = written.select("id", "label")
-        if written.where(F.col("changed")).isEmpty():
-            return labels.select("id", F.col("label").alias("component"))
+        both = links.select(F.col("low").alias("at"), F.col("high").alias("to")).union(links.select("high", "low"))
+        large = (_with_smallest(both).where(F.col("to") > F.col("at"))
+                 .select(F.col("to").alias("at"), F.col("smallest").alias("to")).distinct())
+        small = _with_smallest(large)
+        stars = (small.select(F.col("smallest").alias("low"), F.col("to").alias("high"))
+                 .union(small.select("smallest", "at")).where(F.col("low") != F.col("high")).distinct())
+        links, now = materialize(stars, f"links-{round_no}")
+        if now == mark:
+            labels = links.select(F.col("high").alias("id"), F.col("low").alias("component"))
+            return (vertices.select("id").distinct().join(labels, "id", "left")
+                    .select("id", F.coalesce("component", "id").alias("component")))
+        mark = now
     raise NotConverged(f"components still changing after {max_rounds} rounds")
+
+
+HUB_SLICES = 8
+
+
+def _with_smallest(pairs: DataFrame) -> DataFrame:
+    """Add to each pair ``(at, to)`` the smallest vertex among ``at`` and all its ``to``."""
+    smallest = (pairs.groupBy("at").agg(F.least("at", F.min("to")).alias("smallest"))
+                .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(HUB_SLICES - 1)))))
+    sliced = pairs.withColumn("slice", F.pmod(F.xxhash64("to"), F.lit(HUB_SLICES)).cast("int"))
+    return sliced.join(smallest, ["at", "slice"]).drop("slice")
