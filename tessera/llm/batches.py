@@ -6,21 +6,33 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import tessera
-from tessera.session import ship_package
+from tessera.session import scratch_path, ship_package
 
 PIECE_BYTES = 8 << 20
 
 
-def map_arrow(df: DataFrame, function, schema: str) -> DataFrame:
+def map_arrow(df: DataFrame, function, schema: str | StructType) -> DataFrame:
     """``mapInArrow`` with this package importable on every executor."""
     ship_package(df.sparkSession, tessera)
     return df.mapInArrow(function, schema)
 
 
+class Scratch:
+    """Tables of one run in the shared scratch folder: no later step depends on an executor's own disk."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder = spark, scratch_path(spark, name)
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{self.folder}/{name}")
+        return self.spark.read.parquet(f"{self.folder}/{name}")
+
+
 def pieces(batches: Iterator[pa.RecordBatch], column: str, most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows holding about ``most`` bytes of ``column``; one longer value stands alone."""
     for batch in batches:

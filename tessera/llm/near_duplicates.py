@@ -28,9 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.graph.algorithms import connected_components
-from tessera.llm.batches import in_tiles, map_arrow, pieces, star_links, whole_groups
+from tessera.llm.batches import Scratch, in_tiles, map_arrow, pieces, star_links, whole_groups
 from tessera.llm.words import hash_words, mix, ngram_sets
-from tessera.session import scratch_path
 
 SHINGLE_WORDS = 5
 CIRCLE_BITS = 22
@@ -75,7 +74,8 @@ def _sketch(batches):
 
 def _set_keys(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """A 64-bit key of each row's whole set."""
-    sums = np.concatenate([[0], np.cumsum(mix(shingles ^ np.uint64(0x5DEECE66D)))]).astype(np.uint64)
+    sums = np.zeros(len(shingles) + 1, np.uint64)
+    np.cumsum(mix(shingles ^ np.uint64(0x5DEECE66D)), out=sums[1:])
     return mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
@@ -146,9 +146,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     shingles and link with nothing; so do rows without a doc_id. Repeated rows
     are copies of each other and are all returned.
     """
-    spark = docs.sparkSession
-    folder = scratch_path(spark, "near-duplicates")
-    kept = lambda df, name: _written(spark, df, f"{folder}/{name}")
+    kept = Scratch(docs.sparkSession, "near-duplicates").keep
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = kept(map_arrow(docs, _sketch, "doc_id long, n_shingles long, class long, bands array<long>, marks binary"),
                     "sketches")
@@ -185,12 +183,6 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     return in_group.unionByName(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """A table in the shared scratch folder: no later step depends on an executor's own disk."""
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table: five-word shingles, similarity 0.75."""
     return near_duplicates(spark.read.parquet(f"{root}/documents.parquet"))

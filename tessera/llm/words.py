@@ -14,7 +14,9 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
-_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+# Every ASCII character that is neither a letter nor a digit.
+PUNCTUATION = np.array([n < 128 and not chr(n).isalnum() for n in range(256)])
 _SAME = np.arange(256, dtype=np.uint8)
 _LOWER = np.where((_SAME >= 65) & (_SAME <= 90), _SAME + 32, _SAME).astype(np.uint8)
 _BASE = 0x9E3779B97F4A7C15  # odd, so its powers can be inverted modulo 2**64
@@ -28,6 +30,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
+def _powers_of(base: int, n: int) -> np.ndarray:
+    factors = np.full(n, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
+
+
 class _Powers:
     """Powers of the hash base and of its inverse, up to the longest slice seen so far."""
 
@@ -37,8 +45,7 @@ class _Powers:
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
             size = max(n, SLICE_BYTES + 1)
-            grow = lambda base: np.cumprod(np.concatenate([[1], np.full(size - 1, base, np.uint64)]).astype(np.uint64))
-            self.up, self.down = grow(np.uint64(_BASE)), grow(np.uint64(pow(_BASE, -1, 2**64)))
+            self.up, self.down = _powers_of(_BASE, size), _powers_of(pow(_BASE, -1, 2**64), size)
         return self.up[:n], self.down[:n]
 
 
@@ -71,15 +78,18 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def hash_words(column: pa.Array | pa.ChunkedArray, lower: bool = True) -> Words:
-    """Hash every word of every row, A-Z lower-cased first if ``lower``; null and empty rows have none."""
+def hash_words(column: pa.Array | pa.ChunkedArray, lower: bool = True, gaps: np.ndarray = SPACE) -> Words:
+    """Hash every word of every row, A-Z lower-cased first if ``lower``; null and empty rows have none.
+
+    ``gaps`` says for each byte value whether it parts words.
+    """
     data, bounds = utf8(column)
     hashes, firsts, lasts = [], [], []
     at = 0
     while at < len(data):
-        end = _slice_end(data, bounds, at)
+        end = _slice_end(data, bounds, at, gaps)
         part = data[at:end]
-        gap = _SPACE[part]
+        gap = gaps[part]
         cut = np.zeros(len(part) + 1, bool)  # a row begins here, so a word does too
         inside = bounds[np.searchsorted(bounds, at) : np.searchsorted(bounds, end, "right")] - at
         cut[inside] = cut[0] = cut[-1] = True
@@ -100,12 +110,12 @@ def hash_words(column: pa.Array | pa.ChunkedArray, lower: bool = True) -> Words:
     return Words(join(hashes, np.uint64), np.searchsorted(firsts, bounds), firsts, join(lasts, np.int64))
 
 
-def _slice_end(data: np.ndarray, bounds: np.ndarray, at: int) -> int:
+def _slice_end(data: np.ndarray, bounds: np.ndarray, at: int, is_gap: np.ndarray) -> int:
     """Where a slice that begins at ``at`` may end without cutting a word in two."""
     size = SLICE_BYTES
     while at + size < len(data):
         row = bounds[np.searchsorted(bounds, at + size, "right") - 1]
-        gaps = np.flatnonzero(_SPACE[data[at + size - 4096 : at + size]])
+        gaps = np.flatnonzero(is_gap[data[at + size - 4096 : at + size]])
         space = at + size - 4096 + gaps[-1] if len(gaps) else at
         if max(row, space) > at:
             return int(max(row, space))
@@ -121,19 +131,19 @@ def ngram_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """
     hashes, bounds = words.hashes, words.bounds
     counts = np.diff(bounds)
-    runs = _runs(hashes, n)
+    runs = ngram_runs(hashes, n)
     sets = []
     for i in range(len(counts)):
         if counts[i] >= n:
             found = np.sort(runs[bounds[i] : bounds[i + 1] - n + 1])
             sets.append(found[np.concatenate([[True], found[1:] != found[:-1]])])
         else:
-            sets.append(_runs(hashes[bounds[i] : bounds[i + 1]], int(counts[i])))
+            sets.append(ngram_runs(hashes[bounds[i] : bounds[i + 1]], int(counts[i])))
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
     return np.concatenate([np.zeros(0, np.uint64), *sets]), np.concatenate([[0], np.cumsum(sizes)])
 
 
-def _runs(hashes: np.ndarray, n: int) -> np.ndarray:
+def ngram_runs(hashes: np.ndarray, n: int) -> np.ndarray:
     """Hashes of all runs of n words of one sequence."""
     if n == 0 or len(hashes) < n:
         return np.zeros(0, np.uint64)
