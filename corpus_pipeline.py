@@ -36,7 +36,7 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, root: str) ->
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace personal data in the texts by its kind; n_chars follows the new text."""
-    redacted = docs.withColumn("text", redact(F.col("text")))
+    redacted = redact(docs)
     return redacted.withColumn("n_chars", F.coalesce(F.length("text"), F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
 
 

@@ -73,7 +73,7 @@ class Voters:
         for k, (a, b) in enumerate(self.pairs):
             two = rows.where(F.col(label).isin(classes[a], classes[b])).select(
                 "features", (F.col(label) == classes[a]).cast("double").alias("label"))
-            model = LinearSVC(maxIter=15, regParam=0.01).fit(two)
+            model = LinearSVC(maxIter=12, regParam=0.01).fit(two)
             self.weights[k], self.offsets[k] = model.coefficients.toArray(), model.intercept
 
     def vote(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +123,8 @@ def train(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> Langua
     """Learn from about ``per_language`` whole texts of each language; needs doc_id, text and lang."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     texts = bounded_sample(usable, "lang", "doc_id", per_language).select("lang", "text")
-    rows = map_arrow(texts, _features, "lang string, features array<double>").select(
+    # The sample is small; every pass of the solver costs a task for each of its partitions.
+    rows = map_arrow(texts.repartition(4), _features, "lang string, features array<double>").select(
         "lang", array_to_vector("features").alias("features")).persist()
     try:
         return LanguageModel(rows)

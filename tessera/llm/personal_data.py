@@ -128,14 +128,19 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             s["score"].alias("score"))).alias("found"))
 
 
-def redact(text: Column) -> Column:
-    """A text with every confirmed match replaced by its kind in brackets; null stays null."""
+def _redacted(text: Column, kind: Kind) -> Column:
+    def put_back(part: Column) -> Column:
+        match = part["match"]
+        return F.concat(part["between"], F.when(match.isNull(), F.lit("")).when(kind.valid(match), F.lit(f"[{kind.name}]")).otherwise(match))
+
+    return F.when(kind.worth(text), F.array_join(F.transform(_parts(text, kind), put_back), "")).otherwise(text)
+
+
+def redact(docs: DataFrame, column: str = "text") -> DataFrame:
+    """Replace every confirmed match in a text column by its kind in brackets; null stays null."""
     for kind in sorted(KINDS, key=lambda kind: kind.name == "card"):  # a phone number may hold what looks like a card
-        label = F.lit(f"[{kind.name}]")
-        joined = F.array_join(F.transform(_parts(text, kind), lambda part, kind=kind, label=label: F.concat(
-            part["between"], F.when(part["match"].isNull(), F.lit("")).when(kind.valid(part["match"]), label).otherwise(part["match"]))), "")
-        text = F.when(kind.worth(text), joined).otherwise(text)
-    return text
+        docs = docs.withColumn(column, _redacted(F.col(column), kind))
+    return docs
 
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
