@@ -69,14 +69,14 @@ def in_tiles(rows: DataFrame, group: str, member: str, blocks: Column) -> DataFr
 
     ``blocks`` is an aggregate that says into how many blocks a group is cut.
     A tile holds one or two blocks, so no task needs a whole group, however
-    large. Adds the column ``tile``; rows come sorted by it.
+    large. Adds the column ``tile``; rows come sorted by it and by ``member``.
     """
     cut = rows.groupBy(group).agg(F.greatest(F.lit(1), blocks.cast("int")).alias("_blocks"))
     own = F.pmod(F.xxhash64(member, F.lit(7)), F.col("_blocks")).cast("int")
     dealt = (rows.join(cut, group).withColumn("_own", own)
              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
              .withColumn("tile", F.xxhash64(group, F.least("_own", "_other"), F.greatest("_own", "_other"))))
-    return dealt.drop("_blocks", "_own", "_other").repartition("tile").sortWithinPartitions("tile")
+    return dealt.drop("_blocks", "_own", "_other").repartition("tile").sortWithinPartitions("tile", member)
 
 
 def star_links(linked: np.ndarray) -> np.ndarray:

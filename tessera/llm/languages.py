@@ -13,8 +13,6 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +22,9 @@ from tessera.llm.words import utf8
 
 UNKNOWN = "und"
 FEATURES = 2048
-TEXTS_PER_LANGUAGE = 600
+MOST_TEXTS = 3000  # to learn from, shared equally by the languages; 8 kB each on the driver
+PASSES = 15
+COST = 10.0
 
 # Language codes by family; a code that is not listed is a family of its own.
 FAMILIES = {
@@ -41,7 +41,7 @@ FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in code
 
 
 def profiles(column: pa.Array) -> np.ndarray:
-    """Share of each hashed three-byte sequence in every text, times 100; zeros for a shorter text."""
+    """How often each hashed three-byte sequence occurs in every text, scaled to length 1; zeros for a shorter text."""
     data, bounds = utf8(pc.utf8_lower(column.cast(pa.large_string())))
     wide = data.astype(np.uint32)
     codes = (wide[:-2] * np.uint32(0x9E3779B1) + wide[1:-1] * np.uint32(0x85EBCA77) + wide[2:] * np.uint32(0xC2B2AE3D)
@@ -50,31 +50,46 @@ def profiles(column: pa.Array) -> np.ndarray:
     out = np.zeros((len(bounds) - 1, FEATURES), np.float32)
     for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
         if b - a > 2:
-            out[i] = np.bincount(codes[a : b - 2], minlength=FEATURES) * (100 / (b - a - 2))
+            counts = np.bincount(codes[a : b - 2], minlength=FEATURES)
+            out[i] = counts / np.sqrt(counts @ counts)
     return out
 
 
 def _features(batches):
     for batch in pieces(batches, "text", 1 << 20):
-        values = profiles(batch.column("text")).astype(np.float64)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("lang"), pa.FixedSizeListArray.from_arrays(pa.array(values.ravel()), FEATURES).cast(pa.list_(pa.float64()))],
-            ["lang", "features"])
+        rows = [row.tobytes() for row in profiles(batch.column("text"))]
+        yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(rows, pa.binary())], ["lang", "features"])
+
+
+def separate(rows: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and offset of a linear support vector machine, by dual coordinate descent.
+
+    ``sides`` are 1 and -1; errors beyond the margin count squared.
+    """
+    rows = np.concatenate([rows, np.ones((len(rows), 1), np.float32)], axis=1)
+    weights, share = np.zeros(rows.shape[1]), np.zeros(len(rows))
+    size = (rows * rows).sum(axis=1) + 0.5 / COST
+    order = np.random.default_rng(3)
+    for _ in range(PASSES):
+        for i in order.permutation(len(rows)):
+            slope = sides[i] * (weights @ rows[i]) - 1 + share[i] * 0.5 / COST
+            new = max(0.0, share[i] - slope / size[i])
+            weights += (new - share[i]) * sides[i] * rows[i]
+            share[i] = new
+    return weights[:-1], float(weights[-1])
 
 
 class Voters:
     """Linear machines between every two of some classes."""
 
-    def __init__(self, rows: DataFrame, label: str, classes: list[str]):
+    def __init__(self, rows: np.ndarray, labels: np.ndarray, classes: list[str]):
         self.classes = classes
         self.pairs = list(combinations(range(len(classes)), 2))
         self.weights = np.zeros((len(self.pairs), FEATURES), np.float32)
         self.offsets = np.zeros(len(self.pairs), np.float32)
         for k, (a, b) in enumerate(self.pairs):
-            two = rows.where(F.col(label).isin(classes[a], classes[b])).select(
-                "features", (F.col(label) == classes[a]).cast("double").alias("label"))
-            model = LinearSVC(maxIter=12, regParam=0.01).fit(two)
-            self.weights[k], self.offsets[k] = model.coefficients.toArray(), model.intercept
+            two = np.isin(labels, [classes[a], classes[b]])
+            self.weights[k], self.offsets[k] = separate(rows[two], np.where(labels[two] == classes[a], 1.0, -1.0))
 
     def vote(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The class with most duels won, by margin on a tie, and how sure its closest duel was (0 to 1)."""
@@ -91,16 +106,11 @@ class Voters:
 class LanguageModel:
     """A family vote followed by a vote inside the winning family."""
 
-    def __init__(self, rows: DataFrame):
-        """``rows`` has ``lang`` and ``features``."""
-        languages = sorted(r[0] for r in rows.select("lang").distinct().collect())
-        members: dict[str, list[str]] = {}
-        for code in languages:
-            members.setdefault(FAMILY_OF.get(code, code), []).append(code)
-        pairs = [F.lit(x) for family, codes in members.items() for code in codes for x in (code, family)]
-        rows = rows.withColumn("family", F.element_at(F.create_map(*pairs), F.col("lang"))) if pairs else rows
-        self.families = Voters(rows, "family", sorted(members))
-        self.inside = [Voters(rows, "lang", members[family]) for family in self.families.classes]
+    def __init__(self, rows: np.ndarray, languages: np.ndarray):
+        families = np.array([FAMILY_OF.get(code, code) for code in languages])
+        self.families = Voters(rows, families, sorted(set(families.tolist())))
+        self.inside = [Voters(rows, languages, sorted(set(languages[families == family].tolist())))
+                       for family in self.families.classes]
 
     def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
         known = pc.match_substring_regex(column, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
@@ -119,17 +129,14 @@ class LanguageModel:
         return names, scores
 
 
-def train(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
-    """Learn from about ``per_language`` whole texts of each language; needs doc_id, text and lang."""
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    texts = bounded_sample(usable, "lang", "doc_id", per_language).select("lang", "text")
-    # The sample is small; every pass of the solver costs a task for each of its partitions.
-    rows = map_arrow(texts.repartition(4), _features, "lang string, features array<double>").select(
-        "lang", array_to_vector("features").alias("features")).persist()
-    try:
-        return LanguageModel(rows)
-    finally:
-        rows.unpersist()
+def train(labelled: DataFrame, most: int = MOST_TEXTS) -> LanguageModel:
+    """Learn from about ``most`` whole texts, as many of each language; needs doc_id, text and lang."""
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    languages = usable.select("lang").distinct().count()
+    texts = bounded_sample(usable, "lang", "doc_id", most // max(1, languages)).where(F.col("text").rlike(r"\p{L}"))
+    sample = map_arrow(texts.select("lang", "text"), _features, "lang string, features binary").collect()
+    rows = np.frombuffer(b"".join(row["features"] for row in sample), np.float32).reshape(-1, FEATURES)
+    return LanguageModel(rows, np.array([row["lang"] for row in sample], dtype=object))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
