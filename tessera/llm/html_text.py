@@ -4,8 +4,8 @@ Every element of the page gets a density, its characters per tag, lowered by
 the share of its text that lies in links. The element whose children have the
 largest sum of densities holds the article. Neighbours of it, or of an element
 around it up to the body, belong to the article as well if they are at least as
-dense as the thinnest element on that path. Where the page itself marks an
-``article`` or ``main`` around the chosen element, that one is taken whole.
+dense as the thinnest element on that path. Where the page itself marks an ``article`` or
+``main``, only elements inside it compete, and the one around the winner is taken whole.
 
 Elements that name themselves as menus, adverts, forms, comments and the like
 are left out before anything is measured.
@@ -42,12 +42,17 @@ SCOPES = frozenset("table ul ol dl article section div body html".split())
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "begin", "end", "chars", "link_chars", "tags", "dropped")
+    __slots__ = ("tag", "parent", "children", "begin", "end", "chars", "link_chars", "tags", "dropped", "marked")
 
     def __init__(self, tag: str, parent: Element | None, begin: int, dropped: bool):
         self.tag, self.parent, self.children, self.begin, self.end = tag, parent, [], begin, begin
         self.chars = self.link_chars = self.tags = 0
         self.dropped = dropped
+        self.marked = parent is not None and parent.in_marked()
+
+    def in_marked(self) -> bool:
+        """Whether the page itself marks this element, or one around it, as its article or main part."""
+        return self.tag in ("article", "main") or self.marked
 
     def density(self) -> float:
         return (self.chars - self.link_chars) / max(1, self.tags)
@@ -135,7 +140,8 @@ class Page(HTMLParser):
             self.open.chars += len(data.strip())
 
     def main_text(self) -> str:
-        best = max(self.elements, key=lambda element: (element.density_sum(), -element.begin))
+        inside = [element for element in self.elements if element.chars and element.in_marked()]
+        best = max(inside or self.elements, key=lambda element: (element.density_sum(), -element.begin))
         path = [best]
         while path[-1].parent:
             path.append(path[-1].parent)
