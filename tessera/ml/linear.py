@@ -9,8 +9,9 @@ fold f's held-out error follows from its own moments.
 
 The objective, with intercept b unpenalised, is
 
-    1/(2n) * sum (y - b - x.beta)^2 + reg * (mix * |beta|_1 + (1 - mix)/2 * |beta|^2)
+    1/(2n) * sum (y - b - x.beta)^2 + reg * (mix * |beta|_1 + (1 - mix)/(2 sd(y)) * sum var(x_j) beta_j^2)
 
+for features scaled to unit variance, which is what MLlib's LinearRegression minimises,
 solved by cyclic coordinate descent on the centred moments; ``iterations``
 is the number of full sweeps over the coefficients.
 """
@@ -76,15 +77,16 @@ def fit_from_moments(m: Moments, reg: float, mix: float, iterations: int,
     cxy = m.sxy / m.n - mx * my
     d = len(mx)
     beta = np.zeros(d)
-    l1, l2 = reg * mix, reg * (1.0 - mix)
+    sd = np.sqrt(max(m.syy / m.n - my * my, 0.0))
+    l1, l2 = reg * mix, reg * (1.0 - mix) / sd * np.diag(cov) if sd else np.zeros(d)
     if l1 == 0.0:
-        beta = np.linalg.lstsq(cov + l2 * np.eye(d), cxy, rcond=None)[0]
+        beta = np.linalg.lstsq(cov + np.diag(l2), cxy, rcond=None)[0]
     else:
         for _ in range(max(1, iterations)):
             moved = 0.0
             for j in range(d):
                 rho = cxy[j] - cov[j] @ beta + cov[j, j] * beta[j]
-                denom = cov[j, j] + l2
+                denom = cov[j, j] + l2[j]
                 new = 0.0 if denom <= 0 else np.sign(rho) * max(abs(rho) - l1, 0.0) / denom
                 moved = max(moved, abs(new - beta[j]))
                 beta[j] = new

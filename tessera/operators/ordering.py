@@ -43,3 +43,18 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
         df = df.withColumn("_rn", F.row_number().over(w1)).where(F.col("_rn") <= k).drop("_rn")
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= k)
+
+
+def number_in_groups(df: DataFrame, group: str, order: Column, out: str = "position", slices: int = 256) -> DataFrame:
+    """Number the rows of each group from 0, in a reproducible but arbitrary order.
+
+    A group is dealt to slices by the hash of ``order``, which also orders the rows of a
+    slice. Only the slice sizes are summed up per group, so a group of any size is numbered in parallel.
+    """
+    sliced = df.withColumn("_slice", F.pmod(F.xxhash64(order), F.lit(slices)))
+    before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (sliced.groupBy(group, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+               .select(group, "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
+    inside = F.row_number().over(Window.partitionBy(group, "_slice").orderBy(order)) - 1
+    return (sliced.withColumn("_inside", inside).join(offsets, [group, "_slice"])
+            .withColumn(out, F.col("_before") + F.col("_inside")).drop("_slice", "_before", "_inside"))

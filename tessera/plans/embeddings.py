@@ -90,10 +90,12 @@ def short_vector_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def embedding_class_boosting(spark: SparkSession, root: str) -> DataFrame:
-    """Three-class boosted trees (depth 10, 10 rounds, validation monitored); accuracy per split."""
+    """Three-class boosted trees (depth 10, 10 rounds); accuracy per split.
+
+    All rounds are kept: the validation rows are only reported on.
+    """
     data = short_vector_rows(spark, root).cache()
-    model = fit_boosted_one_vs_rest(data.where(F.col("split").isin("train", "validation")), (0, 1, 2), depth=10,
-                                    rounds=10, validation="is_validation")
+    model = fit_boosted_one_vs_rest(data.where(F.col("split") == "train"), (0, 1, 2), depth=10, rounds=10)
     scored = model.transform(data)
     out = scored.groupBy("split").agg(
         F.count(F.lit(1)).alias("n"), F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))

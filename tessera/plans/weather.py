@@ -121,8 +121,10 @@ RAIN_FEATURES = (*DAILY_MEANS, "rain_today")
 
 
 def _rain_vectors(spark: SparkSession, root: str) -> DataFrame:
-    daily = daily_weather(spark, root).drop("risk_mm").dropna(how="any", subset=list(RAIN_FEATURES))
-    return assemble(daily, RAIN_FEATURES)
+    """Feature vectors of all dates; a missing daily mean is filled with the mean over the training dates."""
+    daily = daily_weather(spark, root).drop("risk_mm")
+    means = daily.where(F.col("split") == "train").agg(*[F.avg(c).alias(c) for c in DAILY_MEANS]).first().asDict()
+    return assemble(daily.fillna({c: m if m is not None else 0.0 for c, m in means.items()}), RAIN_FEATURES)
 
 
 def rain_tomorrow_tree(spark: SparkSession, root: str) -> DataFrame:

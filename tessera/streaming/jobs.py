@@ -1,7 +1,7 @@
 """Structured Streaming jobs: per-batch raw word counts, batch previews, order ingest, daily order counts.
 
-Sources are folders of files (Parquet or text) read with a declared schema;
-``maxFilesPerTrigger`` sets how many new files make one micro-batch.  Every
+Sources are files (Parquet or text) read with a declared schema; a micro-batch
+takes up to 1 GB of new files, or a set number of files.  Every
 query keeps its progress (source offsets, state and sink commits) in its
 checkpoint folder, so a restarted query resumes after the last completed
 batch: nothing is read twice and nothing is skipped.
@@ -31,20 +31,30 @@ from tessera.session import output_path
 from tessera.sources.tables import MARKETPLACE_SCHEMAS
 
 
-def stream_files(spark: SparkSession, source_dir: str, schema: T.StructType, fmt: str = "parquet",
-                 glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    """Unbounded frame over the files of ``source_dir``; ``files_per_batch`` new files per micro-batch."""
-    reader = spark.readStream.format(fmt).schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.load(source_dir)
+def stream_files(spark: SparkSession, source: str, schema: T.StructType, fmt: str = "parquet",
+                 files_per_batch: int | None = None, bytes_per_batch: int = 1 << 30) -> DataFrame:
+    """Unbounded frame over the files of ``source``, a folder or a glob, read in micro-batches of bounded size."""
+    reader = spark.readStream.format(fmt).schema(schema)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch).load(source)
+    return reader.option("maxBytesPerTrigger", bytes_per_batch).load(source)
 
 
-def stream_lines(spark: SparkSession, source_dir: str, fmt: str = "text", glob: str | None = None,
-                 files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, root: str, table: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Stream ``<root>/<table>.parquet``, whether that is one file or a folder of part files.
+
+    A streaming source refuses the path of a single file but takes a glob,
+    and the bracket makes this path one without matching anything else.
+    """
+    return stream_files(spark, f"{root.rstrip('/')}/{table}.parque[t]", schema, files_per_batch=files_per_batch)
+
+
+LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
+
+
+def stream_lines(spark: SparkSession, source: str, fmt: str = "text", files_per_batch: int | None = None) -> DataFrame:
     """Lines as an unbounded frame with one column ``value`` (text files or Parquet with ``value``)."""
-    return stream_files(spark, source_dir, T.StructType([T.StructField("value", T.StringType())]), fmt, glob,
-                        files_per_batch)
+    return stream_files(spark, source, LINE_SCHEMA, fmt, files_per_batch)
 
 
 def stream_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -56,8 +66,10 @@ def stream_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     return spark.readStream.format("socket").option("host", host).option("port", port).load()
 
 
-def _run(query_builder) -> StreamingQuery:
-    """Process every file available now, in micro-batches of the configured size, then stop."""
+def _run(query_builder, every: str | None = None) -> StreamingQuery:
+    """Process every file available now, then stop; with ``every`` (such as ``"1 second"``) keep running at that pace."""
+    if every:
+        return query_builder.trigger(processingTime=every).start()
     query = query_builder.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -71,17 +83,17 @@ def raw_word_counts(batch: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
 
-def run_batch_word_count(lines: DataFrame, sink_dir: str, checkpoint_dir: str) -> StreamingQuery:
+def run_batch_word_count(lines: DataFrame, sink_dir: str, checkpoint_dir: str, every: str | None = None) -> StreamingQuery:
     """Count raw words per micro-batch and write each batch to ``<sink_dir>/batch_id=<n>``.
 
     Runs until the source has no new files (``availableNow``); a later run
-    picks up files that arrived since.
+    picks up files that arrived since. With ``every`` the query keeps running
+    and is returned for the caller to stop.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         raw_word_counts(batch).write.mode("overwrite").parquet(f"{sink_dir}/batch_id={batch_id}")
 
-    return _run(lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir),
-)
+    return _run(lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir), every)
 
 
 def batch_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -136,10 +148,10 @@ def _job_dirs(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
     return f"{base}/sink", f"{base}/checkpoint"
 
 
-def stream_word_count(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
+def stream_word_count(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw word counts per micro-batch over the review lines; returns the totals over all batches."""
     sink, ckpt = _job_dirs(spark, "stream_word_count", root)
-    lines = stream_lines(spark, root, fmt="parquet", glob="review_lines.parquet", files_per_batch=files_per_batch)
+    lines = stream_table(spark, root, "review_lines", LINE_SCHEMA, files_per_batch)
     run_batch_word_count(lines, sink, ckpt)
     return word_totals(spark, sink)
 
@@ -153,14 +165,14 @@ GROUP BY word
 def stream_batch_preview(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top k raw words of each micro-batch of the review lines: batch_id, rank, word, count."""
     sink, ckpt = _job_dirs(spark, "stream_batch_preview", root)
-    lines = stream_lines(spark, root, fmt="parquet", glob="review_lines.parquet")
+    lines = stream_table(spark, root, "review_lines", LINE_SCHEMA)
     run_batch_preview(lines, sink, ckpt, k)
     return spark.read.schema("word string, count long, rank int, batch_id long").parquet(sink).select(
         "batch_id", "rank", "word", "count")
 
 
 def _orders_stream(spark: SparkSession, root: str) -> DataFrame:
-    return stream_files(spark, root, MARKETPLACE_SCHEMAS["shop_orders"], "parquet", glob="shop_orders.parquet")
+    return stream_table(spark, root, "shop_orders", MARKETPLACE_SCHEMAS["shop_orders"])
 
 
 def stream_ingest_orders(spark: SparkSession, root: str) -> DataFrame:

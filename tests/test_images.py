@@ -7,6 +7,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.images import pipeline
+from tessera.images.png import decode_png
+from tessera.plans import pictures
 
 
 def _png(rgb: np.ndarray) -> bytes:
@@ -59,3 +61,33 @@ def test_scan_prepare_augment_extract(spark, tmp_path):
     back = spark.read.parquet(out)
     assert back.count() == 3 and back.select(F.size("features")).distinct().first()[0] == 8
     assert {r.split for r in back.collect()} == {"train", "test"}
+
+
+def test_picture_jobs_read_the_table(spark, sf001):
+    root = sf001
+    files = spark.read.parquet(f"{root}/images.parquet")
+    scanned = pictures.labelled_images(spark, root)
+    assert scanned.count() == files.count()
+    assert {r[0] for r in scanned.select("split").distinct().collect()} <= {"train", "validation", "test"}
+    assert scanned.where(~F.col("label").isin("fruit", "leaf") | ~F.col("height").between(32, 64)).count() == 0
+    prepared = pictures.prepared_images(spark, root).collect()
+    assert {(r.height, r.width, r.channels, r["values"]) for r in prepared} == {(150, 150, 3, 67500)}
+    assert all(0 < r.pixel_sum < 67500 for r in prepared)
+    augmented = pictures.augmented_images(spark, root)
+    assert augmented.count() == 2 * scanned.where("split = 'train'").count()
+    features = pictures.image_features(spark, root)
+    assert features.count() == files.count() and len(features.first().features) == 256
+
+
+def test_table_pictures_equal_the_decoded_files(spark, sf001, tmp_path):
+    rows = spark.read.parquet(f"{sf001}/images.parquet").limit(12).collect()
+    for r in rows:
+        target = tmp_path / r.path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(r.content)
+    want = {r.path.split("/", 3)[-1][-40:]: bytes(r.data) for r in pipeline.scan_labelled_images(spark, str(tmp_path)).collect()}
+    for r in rows:
+        pixels = decode_png(r.content)
+        colour = pixels[:, :, :3] if pixels.shape[2] >= 3 else pixels[:, :, :1]
+        assert any(k.endswith(r.path[-20:]) and v == colour[:, :, ::-1].tobytes() for k, v in want.items())
+    assert decode_png(b"no picture") is None and decode_png(None) is None

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.scalar import haversine_miles
 from tessera.ml.features import band_of, equal_width_edges, equal_width_labels
+from tessera.ml.linear import fit_from_moments, moments_by
 from tessera.ml.metrics import silhouette_squared
 from tessera.operators.ordering import top_k_per_group
 from tessera.operators.profile import exact_quantiles, histogram
@@ -232,3 +233,33 @@ def test_exact_quantiles_split_crowded_buckets(spark):
     got = {r.p: r.q for r in exact_quantiles(df, "v", probs, buckets=8, split_above=10).collect()}
     for p in probs:
         assert got[p] == pytest.approx(_pandas_quantile(vals, p), rel=1e-12)
+
+
+def test_penalised_fit_matches_mllib(spark, sf01):
+    from pyspark.ml.regression import LinearRegression
+    from tessera.ml.features import assemble
+
+    # Made-up points with features of unit variance.
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(300, 3))
+    x /= x.std(axis=0)
+    y = 40 * x[:, 0] - 15 * x[:, 1] + rng.normal(size=300) * 20 + 7
+    df = spark.createDataFrame([(*map(float, r), float(t), 0) for r, t in zip(x, y)], "a double, b double, c double, label double, part int").cache()
+    moments = moments_by(df, ["a", "b", "c"], "label", "part")[0]
+    for reg, mix in [(0.0, 0.0), (2.0, 0.0), (0.3, 0.0), (0.3, 0.5), (2.0, 0.8), (0.3, 1.0)]:
+        want = LinearRegression(regParam=reg, elasticNetParam=mix, maxIter=500, tol=1e-12).fit(assemble(df, ["a", "b", "c"]))
+        b, beta = fit_from_moments(moments, reg, mix, 500)
+        assert np.allclose(beta, want.coefficients.toArray(), rtol=5e-3, atol=5e-2), (reg, mix)
+        assert abs(b - want.intercept) < 0.05
+
+
+def test_every_pool_row_can_be_recommended(spark):
+    # Made-up purchases: 300 pool rows in one cluster, 3 in another.
+    pool = spark.createDataFrame([(f"p{i}", 1, "r", 0 if i < 300 else 1, f"x{i}") for i in range(303)],
+                                 "order_id string, order_item_id int, review_id string, cluster int, product_id string")
+    bought = spark.createDataFrame([(f"t{i}", 1, "r", i % 2) for i in range(4000)],
+                                   "order_id string, order_item_id int, review_id string, cluster int")
+    got = purchases.recommend_from_pool(bought, pool).toPandas()
+    assert len(got) == 12000 and set(got["rank"]) == {1, 2, 3}
+    assert set(got.loc[got.cluster == 1, "rec_product_id"]) == {"x300", "x301", "x302"}
+    assert got.loc[got.cluster == 0, "rec_product_id"].nunique() == 300

@@ -31,11 +31,11 @@ def test_word_count_batches_and_restart(spark, sf001, tmp_path):
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
     # The first file arrives and is processed; the job then stops.
     _deliver(files[:1], src)
-    jobs.run_batch_word_count(jobs.stream_lines(spark, src, fmt="parquet"), sink, ckpt)
+    jobs.run_batch_word_count(jobs.stream_lines(spark, src, fmt="parquet", files_per_batch=1), sink, ckpt)
     assert jobs.batch_counts(spark, sink).select("batch_id").distinct().count() == 1
     # The rest arrive; the restarted job resumes after the committed batch, one file per batch.
     _deliver(files[1:], src)
-    jobs.run_batch_word_count(jobs.stream_lines(spark, src, fmt="parquet"), sink, ckpt)
+    jobs.run_batch_word_count(jobs.stream_lines(spark, src, fmt="parquet", files_per_batch=1), sink, ckpt)
     per_batch = jobs.batch_counts(spark, sink)
     assert per_batch.select("batch_id").distinct().count() == len(files)
     assert_same_rows(jobs.word_totals(spark, sink), duck(sf001, jobs.STREAM_WORD_COUNT_SQL))
@@ -56,10 +56,10 @@ def test_ingest_drops_seen_ids_across_restarts(spark, sf001, tmp_path):
     table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
     schema = MARKETPLACE_SCHEMAS["shop_orders"]
     _deliver(files[:1], src)
-    jobs.run_order_ingest(jobs.stream_files(spark, src, schema), table, ckpt)
+    jobs.run_order_ingest(jobs.stream_files(spark, src, schema, files_per_batch=1), table, ckpt)
     _deliver(files[1:], src)
-    jobs.run_order_ingest(jobs.stream_files(spark, src, schema), table, ckpt)
-    jobs.run_order_ingest(jobs.stream_files(spark, src, schema), table, ckpt)
+    jobs.run_order_ingest(jobs.stream_files(spark, src, schema, files_per_batch=1), table, ckpt)
+    jobs.run_order_ingest(jobs.stream_files(spark, src, schema, files_per_batch=1), table, ckpt)
     out = spark.read.schema(schema).parquet(table)
     assert_same_rows(out, duck(sf001, jobs.STREAM_INGEST_ORDERS_SQL))
 
@@ -70,9 +70,9 @@ def test_orders_per_day_running_counts(spark, sf001, tmp_path):
     table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
     schema = MARKETPLACE_SCHEMAS["shop_orders"]
     _deliver(files[:2], src)
-    jobs.run_orders_per_day(jobs.stream_files(spark, src, schema), table, ckpt)
+    jobs.run_orders_per_day(jobs.stream_files(spark, src, schema, files_per_batch=1), table, ckpt)
     _deliver(files[2:], src)
-    jobs.run_orders_per_day(jobs.stream_files(spark, src, schema), table, ckpt)
+    jobs.run_orders_per_day(jobs.stream_files(spark, src, schema, files_per_batch=1), table, ckpt)
     got = spark.read.schema("purchase_date date, orders long").parquet(table)
     assert_same_rows(got, duck(sf001, jobs.STREAM_ORDERS_PER_DAY_SQL))
 
@@ -88,8 +88,30 @@ def test_normalised_counts_on_a_stream(spark, sf001, tmp_path):
     from tessera.plans import text
     src = str(tmp_path / "lines")
     _deliver(_stage(spark, sf001, "review_lines", src, 2), src)
-    counts = text.count_words(jobs.stream_lines(spark, src, fmt="parquet"))
+    counts = text.count_words(jobs.stream_lines(spark, src, fmt="parquet", files_per_batch=1))
     query = (counts.writeStream.outputMode("complete").format("memory").queryName("stream_norm_counts")
              .trigger(availableNow=True).start())
     query.awaitTermination()
     assert_same_rows(spark.sql("SELECT * FROM stream_norm_counts"), duck(sf001, text.WORD_COUNTS_SQL))
+
+
+def test_table_jobs_read_folders_of_part_files(spark, sf001, tmp_path):
+    root = str(tmp_path / "root")
+    for table in ("review_lines", "shop_orders"):
+        spark.read.parquet(os.path.join(sf001, f"{table}.parquet")).repartition(3).write.parquet(f"{root}/{table}.parquet")
+    assert_same_rows(jobs.stream_word_count(spark, root, files_per_batch=1), duck(sf001, jobs.STREAM_WORD_COUNT_SQL))
+    assert_same_rows(jobs.stream_ingest_orders(spark, root), duck(sf001, jobs.STREAM_INGEST_ORDERS_SQL))
+    assert_same_rows(jobs.stream_orders_per_day(spark, root), duck(sf001, jobs.STREAM_ORDERS_PER_DAY_SQL))
+    assert jobs.stream_batch_preview(spark, root).count() == 10
+
+
+def test_timed_stream_keeps_running(spark, sf001, tmp_path):
+    sink = str(tmp_path / "sink")
+    lines = jobs.stream_table(spark, sf001, "review_lines", jobs.LINE_SCHEMA)
+    query = jobs.run_batch_word_count(lines, sink, str(tmp_path / "ckpt"), every="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert_same_rows(jobs.word_totals(spark, sink), duck(sf001, jobs.STREAM_WORD_COUNT_SQL))
