@@ -124,11 +124,18 @@ def _count_stems(batches):
                                       pa.array([clean[s] for s in stems], pa.int64())], ["stem", "toxic", "clean"])
 
 
-def learn(labelled: DataFrame, per_label: int = TEXTS_PER_LABEL) -> Grammar:
-    """Find insulting stems in about ``per_label`` whole texts of each label; needs doc_id, text and toxic (0 or 1)."""
-    usable = labelled.where(F.col("toxic").isin(0, 1) & F.col("text").isNotNull())
+def learn(docs: DataFrame, labels: DataFrame, per_label: int = TEXTS_PER_LABEL) -> Grammar:
+    """Find insulting stems in about ``per_label`` whole texts of each label.
+
+    ``docs`` needs doc_id and text, ``labels`` doc_id and toxic (0 or 1; the
+    higher one counts if an id repeats). The sample is drawn from the labels alone,
+    so it is small enough to broadcast and only its own texts are ever moved.
+    """
+    usable = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sample = bounded_sample(usable, "toxic", "doc_id", per_label)
+    labelled = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(sample), "doc_id")
     # Copies of a text, which mostly share its opening, are no further evidence for its words.
-    texts = (bounded_sample(usable, "toxic", "doc_id", per_label).groupBy("toxic", F.substring("text", 1, 40).alias("opening"))
+    texts = (labelled.groupBy("toxic", F.substring("text", 1, 40).alias("opening"))
              .agg(F.min("text").alias("text")).select("text", "toxic").persist())
     try:
         sizes = dict(texts.groupBy("toxic").count().collect())
@@ -167,7 +174,6 @@ def score_toxicity(docs: DataFrame, grammar: Grammar, threshold: float = 0.3) ->
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, by a grammar that never saw the held-out quarter."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    labels = (spark.read.parquet(f"{root}/labels.parquet").where(~is_held_out(F.col("doc_id")))
-              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    grammar = learn(docs.select("doc_id", "text").join(labels, "doc_id"))
+    labels = spark.read.parquet(f"{root}/labels.parquet").where(~is_held_out(F.col("doc_id")))
+    grammar = learn(docs, labels)
     return score_toxicity(docs, grammar).select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")

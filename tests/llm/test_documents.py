@@ -124,14 +124,15 @@ def test_toxicity_learns_and_weighs(spark):
     rng = random.Random(6)
     rows = [(i, f"{sentence(rng, 30)}. You {rng.choice(['gloopa', 'gloopish', 'snarkle'])} {sentence(rng, 9)}." if i % 2 else sentence(rng, 40), i % 2)
             for i in range(400)]
-    grammar = toxicity.learn(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    grammar = toxicity.learn(labelled, labelled)
     assert {stem[:4] for stem in grammar.insults} == {"gloo", "snar"}
     aimed, plain, negated, quoted = (grammar.evidence(t) for t in (
         "you snarkle", "a snarkle", "nobody is a snarkle", "the paper said snarkle"))
     assert aimed > plain > max(negated, quoted) > 0
     got = toxicity.score_toxicity(documents(spark, [*ODD, "You gloopster!", "They kill time"]), grammar).orderBy("doc_id").collect()
     assert [r.predicted for r in got] == [0] * len(ODD) + [1, 1]
-    assert toxicity.learn(spark.createDataFrame([], "doc_id long, text string, toxic int")).insults == {}
+    assert toxicity.learn(labelled, labelled.limit(0)).insults == {}
 
 
 def test_quality_measures_and_adaptive_limits(spark):
