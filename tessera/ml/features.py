@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import split_label, unit_hash
+from tessera.operators.profile import exact_quantiles, unpivot_columns
 
 
 def _dbl(c: str) -> Column:
@@ -36,6 +37,18 @@ def impute_mean(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None = N
                            for c in cols})
 
 
+def impute_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Replace NULL (and NaN) by the column's median as a double, keeping names.
+
+    Of an even number of values the lower middle one counts, so only values
+    that occur are filled in.  An all-NULL column stays NULL.
+    """
+    medians = exact_quantiles(unpivot_columns(df, cols), "value", [0.5], by=["column_name"], interpolate=False)
+    found = {r.column_name: r.q for r in medians.collect()}  # one row per column
+    return df.withColumns({c: F.coalesce(F.when(~F.isnan(_dbl(c)), _dbl(c)), F.lit(found.get(c)).cast("double"))
+                           for c in cols})
+
+
 def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
     """Ordered numeric columns into one vector column; a NULL is an error."""
     return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="error").transform(df)

@@ -13,11 +13,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Buckets used to split each group's sorted distinct values for exact quantiles,
-# and the distinct-value count above which a bucket is split again.
+# Buckets into which each group's value range is cut for exact quantiles, and each bucket again.
 QUANTILE_BUCKETS = 1024
-BUCKET_SPLIT_ABOVE = 100_000
 
 
 def _dbl(c: str) -> Column:
@@ -82,21 +81,39 @@ def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
+def describe_all_columns(df: DataFrame) -> DataFrame:
+    """Every column of a table by its kind, in one pass and one row per column.
+
+    Numbers have a mean, a sample sd and their bounds as doubles; texts have
+    their smallest and largest value in byte order, unchanged. Figures of the
+    other kind are NULL, and so are all but the count of an all-NULL column.
+    """
+    aggs, rows = [], []
+    for i, field in enumerate(df.schema.fields):
+        v, number = F.col(f"`{field.name}`"), isinstance(field.dataType, T.NumericType)
+        x, text = (_dbl(f"`{field.name}`"), F.lit(None)) if number else (F.lit(None).cast("double"), v)
+        figures = {"count": F.count(v), "mean": F.avg(x), "stddev": F.stddev_samp(x), "min_number": F.min(x),
+                   "max_number": F.max(x), "min_text": F.min(text.cast("string")), "max_text": F.max(text.cast("string"))}
+        aggs += [value.alias(f"{name}{i}") for name, value in figures.items()]
+        rows.append(F.struct(F.lit(field.name).alias("column_name"), *[F.col(f"{name}{i}").alias(name) for name in figures]))
+    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
-                    buckets: int = QUANTILE_BUCKETS, split_above: int = BUCKET_SPLIT_ABOVE) -> DataFrame:
-    """Exact quantiles with linear interpolation, per group: ``(by..., p, q)``.
+                    buckets: int = QUANTILE_BUCKETS, interpolate: bool = True) -> DataFrame:
+    """Exact quantiles per group: ``(by..., p, q)``.
 
     The quantile at p interpolates between the sorted values at 0-based
-    positions floor((n-1)p) and the next one, as pandas does.  NULL and NaN
-    values are ignored.
+    positions floor((n-1)p) and the next one, as pandas does.  Without
+    ``interpolate`` it is the value at 1-based position ceil(np), so always one
+    that occurs.  NULL and NaN values are ignored.
 
     Distributed in four steps, none of which puts a whole group in one task:
     1. count each distinct value per group (map-side combined), so a value
        repeated a billion times is one row;
-    2. cut each group's value range into ``buckets`` equal-width buckets; a
-       bucket holding more than ``split_above`` distinct values (one far
-       outlier can squeeze most values into one bucket) is cut again into
-       ``buckets`` equal-width sub-buckets over its own range;
+    2. cut each group's value range into ``buckets`` equal-width buckets, and
+       each bucket into as many sub-buckets over its own range, since one far
+       outlier can squeeze most values into one bucket;
     3. take running counts over the (sub-)bucket totals per group and rank
        the distinct values within their (sub-)bucket, giving each value its
        range of 0-based positions;
@@ -118,9 +135,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
                                          F.lit(buckets - 1))).otherwise(F.lit(0)).cast("long")
 
     first = counts.join(ranges.select(*keys, "_lo", "_hi"), keys).withColumn("_b1", bucket_of(F.col("_lo"), F.col("_hi")))
-    spans = first.groupBy(*keys, "_b1").agg(F.count(F.lit(1)).alias("_d"), F.min("_v").alias("_blo"),
-                                            F.max("_v").alias("_bhi"))
-    sub = F.when(F.col("_d") > split_above, bucket_of(F.col("_blo"), F.col("_bhi"))).otherwise(F.lit(0))
+    spans = first.groupBy(*keys, "_b1").agg(F.min("_v").alias("_blo"), F.max("_v").alias("_bhi"))
+    sub = bucket_of(F.col("_blo"), F.col("_bhi"))
     counted = (first.join(spans, keys + ["_b1"])
                .withColumn("_b", F.col("_b1") * buckets + sub)
                .select(*keys, "_v", "_c", "_b"))
@@ -132,7 +148,9 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
               .withColumn("_end", F.col("_before") + F.sum("_c").over(within))
               .withColumn("_start", F.col("_end") - F.col("_c")))
     targets = ranges.select(*keys, F.col("_n"), F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
-    pos = (F.col("_n") - 1) * F.col("p")
+    # Rounding keeps 0.6 * 5 from counting as a little more than 3.
+    pos = (F.col("_n") - 1) * F.col("p") if interpolate else F.greatest(
+        F.ceil(F.round(F.col("_n") * F.col("p"), 3)) - 1, F.lit(0)).cast("double")
     targets = (targets.withColumn("_k0", F.floor(pos).cast("long"))
                       .withColumn("_k1", F.least(F.col("_k0") + 1, F.col("_n") - 1))
                       .withColumn("_frac", pos - F.col("_k0")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.hashing import split_label, unit_hash
 from tessera.functions.scalar import parse_ts
-from tessera.ml.features import assemble, fit_zscore
+from tessera.ml.features import assemble, fit_zscore, impute_median
 from tessera.ml.metrics import accuracy, wsse_by_split
 from tessera.ml.models import fit_kmeans, fit_tree_classifier
 from tessera.ml.tuning import cross_validate
@@ -47,6 +47,19 @@ WEATHER_SPLIT_MOMENTS_SQL = _SPLIT_SQL + "\nUNION ALL\n".join(
     for c in READINGS)
 
 
+def complete_weather_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Every minute once, with missing readings filled by the column's median, so that clustering loses none."""
+    return impute_median(read_table(spark, root, "weather_minutes").dropDuplicates(["rowID"]), READINGS)
+
+
+COMPLETE_WEATHER_READINGS_SQL = f"""
+WITH w AS (SELECT DISTINCT * FROM weather_minutes),
+m AS (SELECT {', '.join(f'quantile_disc({c}, 0.5) FILTER (NOT isnan({c})) AS m_{c}' for c in READINGS)} FROM w)
+SELECT rowID, hpwren_timestamp, {', '.join(f'CASE WHEN {c} IS NULL OR isnan({c}) THEN m_{c} ELSE {c} END AS {c}' for c in READINGS)}
+FROM w, m
+"""
+
+
 def zscored(spark: SparkSession, root: str) -> DataFrame:
     rows = split_readings(spark, root)
     scaling = fit_zscore(rows.where(F.col("split") == "train"), READINGS)

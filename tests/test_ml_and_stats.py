@@ -225,12 +225,12 @@ def test_pair_density_matrix_and_ungrouped_box(spark):
 
 
 def test_exact_quantiles_split_crowded_buckets(spark):
-    # One far outlier squeezes every other value into the first bucket; a tiny split
-    # threshold forces the second level of buckets.
+    # One far outlier squeezes every other value into the first bucket, so that
+    # only the second level of buckets parts them.
     vals = [float(i) / 7 for i in range(2000)] + [1e9]
     df = spark.createDataFrame([(v,) for v in vals], "v double")
     probs = [0.0, 0.3, 0.5, 0.77, 1.0]
-    got = {r.p: r.q for r in exact_quantiles(df, "v", probs, buckets=8, split_above=10).collect()}
+    got = {r.p: r.q for r in exact_quantiles(df, "v", probs, buckets=8).collect()}
     for p in probs:
         assert got[p] == pytest.approx(_pandas_quantile(vals, p), rel=1e-12)
 
