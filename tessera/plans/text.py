@@ -56,7 +56,7 @@ def top_words(spark: SparkSession, root: str, out_dir: str | None = None, k: int
     """
     path = out_dir or output_path(spark, "top_words")
     ranked = rank_words(word_counts(spark, root), k)
-    write_sorted_csv(ranked, path, [F.col("count").desc(), F.col("word").asc()])
+    write_sorted_csv(ranked, path, [F.col("count").desc(), F.col("word").asc()], n=k)
     return spark.read.schema("word string, count long").option("header", True).csv(path)
 
 

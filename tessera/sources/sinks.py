@@ -1,8 +1,8 @@
 """Sinks: ordered single-file CSV, partitioned training-set exports and typed tables.
 
-All writers use ``mode('overwrite')``: Spark's file commit protocol stages task
-output and only publishes it at job commit, so a failed run leaves no partial
-files and a rerun replaces, never doubles, earlier output.
+All writers use ``mode('overwrite')``: a rerun replaces, never doubles, earlier
+output. Spark deletes the earlier output before it writes, so keep a copy, or
+write to a new folder, where a failed run must not cost the last good table.
 """
 
 from __future__ import annotations
@@ -14,16 +14,15 @@ from pyspark.sql import functions as F
 
 
 def write_sorted_csv(df: DataFrame, path: str, order: Sequence[Column | str], n: int | None = None) -> str:
-    """Write ``df`` in ``order`` as one CSV file with a header, replacing ``path``.
+    """Write ``df`` in ``order`` as CSV with a header, replacing ``path``.
 
-    With ``n`` only the first n rows are written (a bounded top-n result).  Without
-    it the sort stays range-partitioned across tasks and ``coalesce(1)`` only
-    concatenates the sorted ranges into one writer.
+    With ``n`` only the first n rows are written, as one file.  Without it every
+    task writes its range of the order, and the files' names follow that order.
     """
     ordered = df.orderBy(*order)
     if n is not None:
-        ordered = ordered.limit(n)
-    ordered.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+        ordered = ordered.limit(n).coalesce(1)
+    ordered.write.mode("overwrite").option("header", True).csv(path)
     return path
 
 

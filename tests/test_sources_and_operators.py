@@ -62,6 +62,13 @@ def test_write_sorted_csv_single_file(spark, tmp_path):
     assert lines[0] == "k,id" and len(lines) == 11 and lines[1] == "6,6"
 
 
+def test_write_sorted_csv_without_limit_keeps_order(spark, tmp_path):
+    out = str(tmp_path / "all")
+    sinks.write_sorted_csv(spark.range(0, 5000, 1, 4), out, [F.col("id").desc()])
+    lines = [line for p in sorted(glob.glob(out + "/part-*.csv")) for line in open(p).read().splitlines() if line != "id"]
+    assert lines == [str(i) for i in range(4999, -1, -1)]
+
+
 def test_export_training_sets(spark, tmp_path):
     df = spark.createDataFrame([(1, 0.5, 2.0, "train"), (0, 1.5, 3.0, "test")], "y int, a double, b double, split string")
     out = sinks.export_training_sets(df, "y", ["a", "b"], str(tmp_path / "sets"))
