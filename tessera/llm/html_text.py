@@ -4,8 +4,12 @@ Every element of the page gets a density, its characters per tag, lowered by
 the share of its text that lies in links. The element whose children have the
 largest sum of densities holds the article. Neighbours of it, or of an element
 around it up to the body, belong to the article as well if they are at least as
-dense as the thinnest element on that path. Where the page itself marks an ``article`` or
-``main``, only elements inside it compete, and the one around the winner is taken whole.
+dense as the thinnest element on that path.
+
+What the page itself marks as ``article`` or ``main`` only moves the edges of that
+choice: the mark around the winner is taken whole, with other marks that are dense
+enough, and thin articles such as teasers are cut out. Marks decide alone only where
+a page has no running text whose density could tell anything.
 
 Elements that name themselves as menus, adverts, forms, comments and the like
 are left out before anything is measured.
@@ -32,6 +36,7 @@ NEVER_ROLES = frozenset("navigation banner contentinfo complementary search dial
 BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe|"
     r"nav\w*|menu|breadcrumbs?|sidebar|footer|masthead|share|social|related|recommended|comments?|disqus|replies|login|search)(?:$|[\s_-])", re.I)
+RUNNING_TEXT = 80  # a density sum below this is that of headlines and labels
 # An element on the left ends when one on the right begins inside it.
 ENDS_BEFORE = {
     "p": frozenset("p div ul ol dl table h1 h2 h3 h4 h5 h6 section article aside header footer nav form pre blockquote hr main".split()),
@@ -42,17 +47,17 @@ SCOPES = frozenset("table ul ol dl article section div body html".split())
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "begin", "end", "chars", "link_chars", "tags", "dropped", "marked")
+    __slots__ = ("tag", "parent", "children", "begin", "end", "at", "last", "chars", "link_chars", "tags", "own_chars",
+                 "own_tags", "dropped")
 
     def __init__(self, tag: str, parent: Element | None, begin: int, dropped: bool):
         self.tag, self.parent, self.children, self.begin, self.end = tag, parent, [], begin, begin
-        self.chars = self.link_chars = self.tags = 0
+        self.own_chars = self.own_tags = 0
         self.dropped = dropped
-        self.marked = parent is not None and parent.in_marked()
 
-    def in_marked(self) -> bool:
-        """Whether the page itself marks this element, or one around it, as its article or main part."""
-        return self.tag in ("article", "main") or self.marked
+    def is_mark(self) -> bool:
+        """Whether the page itself marks this element as an article or its main part."""
+        return self.tag in ("article", "main")
 
     def density(self) -> float:
         return (self.chars - self.link_chars) / max(1, self.tags)
@@ -74,6 +79,7 @@ class Page(HTMLParser):
         while self.open is not self.body:
             self._end()
         self.body.end = len(self.text)
+        self._measure()
 
     def handle_starttag(self, tag, attrs):
         if tag in ("html", "body"):
@@ -81,7 +87,7 @@ class Page(HTMLParser):
         if tag in VOID:
             if tag in ("br", "hr") and not self.open.dropped:
                 self.text.append(" ")
-            self.open.tags += 1
+            self.open.own_tags += 1
             return
         self._end_before(tag)
         if tag not in INLINE:
@@ -89,7 +95,6 @@ class Page(HTMLParser):
         dropped = self.open.dropped or tag in NEVER_TEXT or self._is_boilerplate(tag, attrs)
         self.open = Element(tag, self.open, len(self.text), dropped)
         if not dropped:
-            self.open.parent.children.append(self.open)
             self.elements.append(self.open)
 
     def _is_boilerplate(self, tag: str, attrs) -> bool:
@@ -130,28 +135,61 @@ class Page(HTMLParser):
         if done.tag not in INLINE:
             self.text.append(" ")
         if not done.dropped:
-            self.open.chars += done.chars
-            self.open.link_chars += done.chars if done.tag == "a" else done.link_chars
-            self.open.tags += done.tags + 1
+            self.open.own_tags += 1
 
     def handle_data(self, data):
         if not self.open.dropped:
             self.text.append(data)
-            self.open.chars += len(data.strip())
+            self.open.own_chars += len(data.strip())
+
+    def _measure(self) -> None:
+        for k, element in enumerate(self.elements):
+            element.chars, element.link_chars, element.tags = element.own_chars, 0, element.own_tags
+            element.at = element.last = k
+            if element.parent:
+                element.parent.children.append(element)
+        for element in reversed(self.elements[1:]):
+            above = element.parent
+            above.chars += element.chars
+            above.link_chars += element.chars if element.tag == "a" else element.link_chars
+            above.tags += element.tags
+            above.last = max(above.last, element.last)
+
+    def _marks(self, inside: Element) -> list[Element]:
+        """The outermost marks inside an element."""
+        marks, k = [], inside.at + 1
+        while k <= inside.last:
+            if self.elements[k].is_mark():
+                marks.append(self.elements[k])
+                k = self.elements[k].last
+            k += 1
+        return marks
 
     def main_text(self) -> str:
-        inside = [element for element in self.elements if element.chars and element.in_marked()]
-        best = max(inside or self.elements, key=lambda element: (element.density_sum(), -element.begin))
+        def weight(element: Element) -> tuple[float, int]:
+            return element.density_sum(), -element.begin
+
+        best = max(self.elements, key=weight)
+        if best.density_sum() < RUNNING_TEXT:
+            best = max([mark for mark in self._marks(self.body) if mark.chars] or [best], key=weight)
         path = [best]
         while path[-1].parent:
             path.append(path[-1].parent)
-        marked = [element for element in path if element.tag in ("article", "main")]
-        if marked:
-            chosen = [marked[-1]]
+        on_path, thinnest = set(path), min(element.density() for element in path)
+        around = [element for element in path if element.is_mark()]
+        inner = self._marks(best)
+        if around:
+            chosen = [around[-1], *[mark for mark in self._marks(self.body) if mark not in on_path and mark.density() >= thinnest]]
+        elif 2 * sum(mark.chars for mark in inner) > best.chars:
+            chosen = [mark for mark in inner if mark.density() >= thinnest] or inner
         else:
-            thinnest = min(element.density() for element in path)
-            beside = [child for above in path[1:] for child in above.children if child not in path and child.density() >= thinnest]
-            chosen = sorted([best, *beside], key=lambda element: element.begin)
+            chosen = [best, *[child for above in path[1:] for child in above.children if child not in on_path and child.density() >= thinnest]]
+        # An article is whole, but around articles there may be teasers of others.
+        teasers = [mark for part in chosen if part.tag != "article" for mark in self._marks(part)
+                   if mark not in on_path and mark.density() < thinnest]
+        for teaser in teasers:
+            self.text[teaser.begin : teaser.end] = [" "] * (teaser.end - teaser.begin)
+        chosen.sort(key=lambda element: element.begin)
         return " ".join(" ".join("".join(self.text[e.begin : e.end]) for e in chosen).split())
 
 

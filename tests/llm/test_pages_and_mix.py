@@ -1,6 +1,7 @@
 """Main text of made-up pages, source mixes against their targets, and the whole pipeline."""
 
 import math
+import re
 
 from pyspark.sql import functions as F
 
@@ -25,6 +26,20 @@ def test_main_text(spark):
     assert [(r.page_id, r.text, r.n_chars) for r in got] == [(1, want, len(want)), (2, "", 0), (3, "", 0), (3, "", 0)]
 
 
+STORY, SEQUEL = ("<p>" + f"{words} with many plain words in it. " * 5 + "</p>" for words in ("A long sentence", "The second part"))
+TEASER = "<article><h3><a href=/x>Teaser</a></h3><p>Read on.</p></article>"
+
+
+def plain(html):
+    return " ".join(re.sub("<[^>]*>", " ", html).split())
+
+
+def test_density_chooses_and_marks_adjust():
+    assert main_text(f"<div>{TEASER * 3}</div><div>{STORY * 3}</div>") == plain(STORY * 3)
+    assert main_text(f"<article>{STORY * 2}</article><article>{SEQUEL * 2}</article>") == plain(STORY * 2 + SEQUEL * 2)
+    assert main_text(f"<main><h1>News</h1><article>{STORY * 2}</article>{TEASER * 2}</main><div>{SEQUEL}</div>") == plain("News " + STORY * 2)
+
+
 def sources(spark):
     rows = [(i, "word " * 40, "big" if i % 10 else ("small" if i % 20 else None)) for i in range(4000)]
     return spark.createDataFrame([*rows, (5000, None, "big"), (5001, "", "empty")], "doc_id long, text string, source string")
