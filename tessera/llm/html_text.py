@@ -12,7 +12,7 @@ enough, and thin articles such as teasers are cut out. Marks decide alone only w
 a page has no running text whose density could tell anything.
 
 Elements that name themselves as menus, adverts, forms, comments and the like
-are left out before anything is measured.
+are left out before anything is measured, unless they hold the page's story.
 """
 
 from __future__ import annotations
@@ -29,13 +29,16 @@ from tessera.llm.batches import map_arrow, pieces
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
-NEVER_TEXT = frozenset("head script style noscript template nav footer aside form button select textarea dialog iframe "
+NEVER_TEXT = frozenset("head script style noscript template nav footer aside button select textarea dialog iframe "
                        "object svg canvas audio video".split())
-NEVER_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar form".split())
+NEVER_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar".split())
 # Words in a class or an id that say what an element is for.
 BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe|"
     r"nav\w*|menu|breadcrumbs?|sidebar|footer|masthead|share|social|related|recommended|comments?|disqus|replies|login|search)(?:$|[\s_-])", re.I)
+# Of these, the words for text that can be longer than the story it stands beside.
+ASIDES = re.compile(r"(?:^|[\s_-])(?:cookies?|consent|gdpr|popup|modal|comments?|disqus|replies)(?:$|[\s_-])", re.I)
+STORY_SHARE = 0.2  # an article with this share of the page's text is no teaser
 RUNNING_TEXT = 80  # a density sum below this is that of headlines and labels
 # An element on the left ends when one on the right begins inside it.
 ENDS_BEFORE = {
@@ -48,12 +51,12 @@ SCOPES = frozenset("table ul ol dl article section div body html".split())
 
 class Element:
     __slots__ = ("tag", "parent", "children", "begin", "end", "at", "last", "chars", "link_chars", "tags", "own_chars",
-                 "own_tags", "dropped")
+                 "own_tags", "dropped", "named", "aside", "story_chars", "has_headline", "has_story", "in_story")
 
-    def __init__(self, tag: str, parent: Element | None, begin: int, dropped: bool):
+    def __init__(self, tag: str, parent: Element | None, begin: int, dropped: bool, named: bool = False, aside: bool = False):
         self.tag, self.parent, self.children, self.begin, self.end = tag, parent, [], begin, begin
         self.own_chars = self.own_tags = 0
-        self.dropped = dropped
+        self.dropped, self.named, self.aside = dropped, named, aside
 
     def is_mark(self) -> bool:
         """Whether the page itself marks this element as an article or its main part."""
@@ -79,6 +82,7 @@ class Page(HTMLParser):
         while self.open is not self.body:
             self._end()
         self.body.end = len(self.text)
+        self._drop_boilerplate()
         self._measure()
 
     def handle_starttag(self, tag, attrs):
@@ -92,21 +96,20 @@ class Page(HTMLParser):
         self._end_before(tag)
         if tag not in INLINE:
             self.text.append(" ")
-        dropped = self.open.dropped or tag in NEVER_TEXT or self._is_boilerplate(tag, attrs)
-        self.open = Element(tag, self.open, len(self.text), dropped)
+        dropped = self.open.dropped or tag in NEVER_TEXT or any(
+            name == "hidden" or (name == "role" and value in NEVER_ROLES) for name, value in attrs if tag not in ("article", "main"))
+        names = " ".join(value or "" for name, value in attrs if name in ("class", "id"))
+        named = tag == "form" or ("role", "form") in attrs or self._is_page_header(tag) or bool(names and BOILERPLATE.search(names))
+        self.open = Element(tag, self.open, len(self.text), dropped, named, named and bool(ASIDES.search(names)))
         if not dropped:
             self.elements.append(self.open)
 
-    def _is_boilerplate(self, tag: str, attrs) -> bool:
-        if tag in ("article", "main"):
-            return False
-        if tag == "header":  # of the page, not of the article
-            above = self.open
-            while above and above.tag not in ("article", "main"):
-                above = above.parent
-            return above is None
-        return any((name in ("class", "id") and BOILERPLATE.search(value or "")) or (name == "role" and value in NEVER_ROLES)
-                   or name == "hidden" for name, value in attrs)
+    def _is_page_header(self, tag: str) -> bool:
+        """Whether a new element is the header of the page, not of an article."""
+        above = self.open if tag == "header" else None
+        while above and not above.is_mark():
+            above = above.parent
+        return tag == "header" and above is None
 
     def _end_before(self, tag: str) -> None:
         above = self.open
@@ -142,6 +145,34 @@ class Page(HTMLParser):
             self.text.append(data)
             self.open.own_chars += len(data.strip())
 
+    def _drop_boilerplate(self) -> None:
+        """Drop what is named as boilerplate, but open what holds the story and drop only the boilerplate inside."""
+        if not any(element.named for element in self.elements):
+            return
+        for element in self.elements:
+            element.story_chars, element.has_headline, element.has_story = element.own_chars, element.tag == "h1", element.tag == "main"
+        for element in reversed(self.elements[1:]):
+            if element.tag != "a" and not element.aside:
+                element.parent.story_chars += element.story_chars
+            element.parent.has_headline |= element.has_headline
+        page_chars = max(1, self.body.story_chars)
+        stories = {element for element in self.elements if element.tag == "article" and not element.aside
+                   and element.story_chars >= STORY_SHARE * page_chars}
+        for element in reversed(self.elements[1:]):
+            element.has_story |= element in stories
+            element.parent.has_story |= element.has_story
+        kept, self.body.in_story = [self.body], not stories
+        for element in self.elements[1:]:
+            element.in_story = element.parent.in_story or element in stories
+            # A long advert beside a marked story is still an advert.
+            most = 2 * element.story_chars > page_chars and element.in_story and (element.has_headline or not element.aside)
+            element.dropped = element.parent.dropped or (element.named and not element.has_story and not most)
+            if not element.dropped:
+                kept.append(element)
+            elif not element.parent.dropped:
+                self.text[element.begin : element.end] = [" "] * (element.end - element.begin)
+        self.elements = kept
+
     def _measure(self) -> None:
         for k, element in enumerate(self.elements):
             element.chars, element.link_chars, element.tags = element.own_chars, 0, element.own_tags

@@ -40,6 +40,15 @@ def test_density_chooses_and_marks_adjust():
     assert main_text(f"<main><h1>News</h1><article>{STORY * 2}</article>{TEASER * 2}</main><div>{SEQUEL}</div>") == plain("News " + STORY * 2)
 
 
+def test_layout_names_do_not_drop_the_story():
+    advert = f'<div class="sidebar">{SEQUEL}</div>'
+    for before, after in (('<div class="layout has-sidebar"><article>', "</article>"), ('<div class="content no-sidebar"><div>', "</div>"),
+                          ("<form><div>", "</div><input>"), ('<main><div class="layout has-sidebar">', "")):
+        assert main_text(f"{before}{STORY * 2}{after}{advert}") == plain(STORY * 2)
+    assert main_text(f"<div>{STORY}</div><div class=comments>{SEQUEL * 6}</div>") == plain(STORY)
+    assert main_text(f"<div class=ad>{SEQUEL}</div><article><h1>Short</h1>{STORY}</article>") == plain("Short " + STORY)
+
+
 def sources(spark):
     rows = [(i, "word " * 40, "big" if i % 10 else ("small" if i % 20 else None)) for i in range(4000)]
     return spark.createDataFrame([*rows, (5000, None, "big"), (5001, "", "empty")], "doc_id long, text string, source string")
