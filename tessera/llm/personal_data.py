@@ -56,6 +56,26 @@ def _is_iban(match: Column) -> Column:
     return F.length(plain).between(15, 34) & (F.aggregate(turned, F.lit(0), lambda rest, char: add(rest, char).cast("int")) == 1)
 
 
+# Characters in the account numbers of each country, its code included.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Account numbers in groups of four or in one piece, as long as their country has them and no longer."""
+    def rest(length: int) -> str:
+        fours, left = divmod(length - 4, 4)
+        return f"(?: ?[A-Z0-9]{{4}}){{{fours}}}" + (f" ?[A-Z0-9]{{{left}}}" if left else "")
+
+    countries = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}{rest(length)}" for length, codes in IBAN_LENGTHS.items())
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{countries})(?![A-Za-z0-9])"
+
+
 # The first four patterns match where the plain forms in the comments do. A look behind keeps
 # long runs of letters or digits from being tried again at each of their characters.
 KINDS = (
@@ -71,7 +91,7 @@ KINDS = (
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]",
          lambda text: F.contains(text, F.lit("+")), lambda match: F.length(_digits(match)).between(10, 15), 0.6,
          "phone|call|tel|fax|mobil"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3}+)?+(?![A-Za-z0-9])",
+    Kind("iban", _iban_pattern(),
          lambda text: text.rlike("[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}"), _is_iban, 0.6, "iban|account|konto|compte|cuenta"),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")

@@ -209,6 +209,14 @@ def test_personal_data_matches_plain_patterns(spark):
     assert "[iban]" in redacted[7] and redacted[8] == PRIVATE[8]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Sample numbers from the public description of the format, not accounts.
+    numbers = ["ES91 2100 0418 4502 0005 1332", "AT611904300234573201", "GB82 WEST 1234 5698 7654 32", "NO9386011117947"]
+    texts = [f"Pay {number}{after}" for number in numbers for after in (" BIC CAIXESBB", " BIC", " EUR 20", ".", "")]
+    got = personal_data.redact(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [f"Pay [iban]{after}" for _ in numbers for after in (" BIC CAIXESBB", " BIC", " EUR 20", ".", "")]
+
+
 def test_empty_tables(spark):
     none = documents(spark, ["x"]).limit(0)
     for tool in (near_duplicates.near_duplicates, licenses.scan_licenses, personal_data.find_personal_data):
