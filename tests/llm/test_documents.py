@@ -178,6 +178,29 @@ def test_licenses_are_found(spark):
     assert licenses.align(list("xabcy"), list("abqcz")) == [(1, 0), (2, 1), (3, 3)]
 
 
+def test_versions_and_variants_of_licenses_are_told_apart(spark):
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+              "the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    notices = {
+        "Licensed under the GNU General Public License, version 3": {"gpl-3.0"},
+        "This work is licensed under the GNU General Public License, version 2": {"gpl-2.0"},
+        "Distributed under the GNU Lesser General Public License v2.1.": {"lgpl-2.1"},
+        "Available under version 3 of the GNU Affero General Public License": {"agpl-3.0"},
+        "Released under the GPL.": {"gpl"}, "SPDX-License-Identifier: GPL-2.0-or-later": {"gpl-2.0"},
+        header.format("General Public License", 2): {"gpl-2.0"}, header.format("Lesser General Public License", 3): {"lgpl-3.0"},
+        "Licensed under CC BY 4.0": {"cc-by-4.0"}, "Licensed under CC BY-SA 3.0": {"cc-by-sa-3.0"}, "Licensed under CC BY-NC 4.0": {"cc-by-nc-4.0"},
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": {"cc-by-sa-4.0"},
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": {"mpl-2.0"},
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided "
+        "that the above copyright notice and this permission notice appear in all copies.": {"isc"},
+        "Licensed under the Apache License, Version 2.0 or the MIT license": {"apache-2.0", "mit"},
+        "Released under the license": set(), "under the terms of the contract, version 2": set(),
+    }
+    found = licenses.scan_licenses(documents(spark, list(notices))).collect()
+    assert [{r.license for r in found if r.doc_id == k} for k in range(len(notices))] == list(notices.values())
+    assert all(r.n_notices == 1 for r in found)
+
+
 # Made-up personal data: reserved domains, test card numbers and invented phone numbers.
 PRIVATE = [None, "", "mail a.b@mail.example.com, c@x", "a@b.c_d@e.f x@-.-", "card 4111 1111 1111 1111 and 4111-1111-1111-1112", "1.2.3.4.5.6.7.8 999.1.1.1 é 10.0.0.255",
            "+1 (555) 555-0100 +12 call +49 30 1234567-", "IBAN GB82 WEST 1234 5698 7654 32 and GB83WEST12345698765432", "1" * 30_000, "+1.2.3.4 a+1@b.co", "a" * 30_000]
