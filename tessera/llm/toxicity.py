@@ -134,9 +134,9 @@ def learn(docs: DataFrame, labels: DataFrame, per_label: int = TEXTS_PER_LABEL)
     usable = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = bounded_sample(usable, "toxic", "doc_id", per_label)
     labelled = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(sample), "doc_id")
-    # Copies of a text, which mostly share its opening, are no further evidence for its words.
-    texts = (labelled.groupBy("toxic", F.substring("text", 1, 40).alias("opening"))
-             .agg(F.min("text").alias("text")).select("text", "toxic").persist())
+    # Copies of a text are no further evidence for its words.
+    texts = (labelled.groupBy("toxic", F.sha2("text", 256).alias("copy"))
+             .agg(F.first("text").alias("text")).select("text", "toxic").persist())
     try:
         sizes = dict(texts.groupBy("toxic").count().collect())
         a, c = F.col("toxic"), F.col("clean")

@@ -135,6 +135,15 @@ def test_toxicity_learns_and_weighs(spark):
     assert toxicity.learn(labelled, labelled.limit(0)).insults == {}
 
 
+def test_texts_under_one_banner_all_teach(spark):
+    # Made-up insult below a banner that every page of a source has.
+    rng = random.Random(10)
+    banner = "Welcome to the forum of all forums, please read the rules."
+    rows = [(i, f"{banner} {sentence(rng, 20)}{' snarkle' * (i % 2)}.", i % 2) for i in range(200)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert {stem[:4] for stem in toxicity.learn(labelled, labelled).insults} == {"snar"}
+
+
 def test_quality_measures_and_adaptive_limits(spark):
     rng = random.Random(7)
     phrase = sentence(rng, 8)
