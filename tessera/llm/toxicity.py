@@ -7,7 +7,8 @@ aimed at somebody. They are composed into one machine, and the weights of its
 output symbols make the score. A word in "nobody said he is an idiot" so counts
 for less than in "you idiot".
 
-Which words insult is learned from labelled texts, as whole words or stems.
+Which words insult is learned from labelled texts of each language, as whole words or
+stems. A use that the grammar finds negated or reported says nothing about its word.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import map_arrow, pieces
@@ -27,8 +28,9 @@ from tessera.llm.learning import bounded_sample, is_held_out
 
 TEXTS_PER_LABEL = 3000
 STEM_LETTERS = range(4, 9)
-LEAST_EVIDENCE = 16.0  # log-likelihood ratio above which a stem's share of toxic texts is no accident
+LEAST_EVIDENCE = 12.0  # log-likelihood ratio above which a stem's share of toxic texts is no accident
 MOST_STEMS = 5000
+SHARPNESS = 16  # how fast a stem loses weight as more clean texts use it
 
 # Function words of English, German, French and Spanish.
 THREATS = "kill hurt destroy burn shoot stab töten umbringen verletzen tuer frapper brûler matar golpear quemar"
@@ -84,90 +86,109 @@ _WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?")
 class Grammar:
     """The composed machine with the insults it has learned."""
 
-    def __init__(self, insults: dict[str, float]):
-        self.insults = insults
-        known = [re.escape(word) for word in [*insults, *THREATS.split()]]
+    def __init__(self, by_language: dict[str, dict[str, float]]):
+        self.by_language = by_language
+        self.insults: dict[str, float] = {}  # of all languages, for texts in one that has none of its own
+        for insults in by_language.values():
+            for stem, weight in insults.items():
+                self.insults[stem] = max(weight, self.insults.get(stem, 0.0))
+        known = [re.escape(word) for word in [*self.insults, *THREATS.split()]]
         self.worth_reading = "|".join(sorted(known))
 
-    def _insult(self, word: str) -> float:
-        return max((self.insults.get(word[:n], 0.0) for n in STEM_LETTERS if n <= len(word)), default=0.0)
-
-    def evidence(self, text: str) -> float:
+    def evidence(self, text: str, lang: str | None = None) -> float:
         """Summed weights of all matched patterns of one lower-case text."""
-        total = 0.0
+        insults, total = self.by_language.get(lang or "", self.insults), 0.0
         for sentence in _SENTENCE.findall(text):
             state = 0
             for word in _WORD.findall(sentence):
-                weight = self._insult(word)
+                weight = max((insults.get(word[:n], 0.0) for n in STEM_LETTERS if n <= len(word)), default=0.0)
                 state, out = GRAMMAR[state, "i" if weight else SYMBOLS.get(word, ".")]
                 total += WEIGHTS.get(out, 0.0) * (weight or 1.0)
         return total
 
-    def scores(self, column: pa.Array) -> list[float]:
+    def scores(self, column: pa.Array, langs: pa.Array) -> list[float]:
         lower = pc.utf8_lower(column.cast(pa.large_string()).fill_null(""))
         hit = pc.match_substring_regex(lower, self.worth_reading).to_pylist()
-        return [1 - math.exp(-1.2 * self.evidence(text.as_py())) if h else 0.0 for text, h in zip(lower, hit)]
+        return [1 - math.exp(-1.2 * self.evidence(text.as_py(), lang)) if h else 0.0 for text, lang, h in zip(lower, langs.to_pylist(), hit)]
 
 
 def _stems(text: str) -> set[str]:
-    words = set(_WORD.findall(text.lower()))
+    """Stems of the words that a text uses without negating or only reporting them."""
+    words = set()
+    for sentence in _SENTENCE.findall(text.lower()):
+        state = 0
+        for word in _WORD.findall(sentence):
+            if GRAMMAR[state, "i"][1] in "iI":
+                words.add(word)
+            state = GRAMMAR[state, SYMBOLS.get(word, ".")][0]
     return {word[:n] for word in words for n in STEM_LETTERS if n <= len(word)}
 
 
 def _count_stems(batches):
     toxic, clean = Counter(), Counter()
     for batch in batches:
-        for text, label in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-            (toxic if label else clean).update(_stems(text))
-    stems = list(toxic | clean)
-    yield pa.RecordBatch.from_arrays([pa.array(stems, pa.string()), pa.array([toxic[s] for s in stems], pa.int64()),
-                                      pa.array([clean[s] for s in stems], pa.int64())], ["stem", "toxic", "clean"])
+        for text, lang, label in zip(*(batch.column(c).to_pylist() for c in ("text", "lang", "toxic"))):
+            (toxic if label else clean).update((lang, stem) for stem in _stems(text))
+    found = list(toxic | clean)
+    langs, stems = zip(*found) if found else ((), ())
+    yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(stems, pa.string()), pa.array([toxic[s] for s in found], pa.int64()),
+                                      pa.array([clean[s] for s in found], pa.int64())], ["lang", "stem", "toxic", "clean"])
+
+
+def _language(docs: DataFrame) -> Column:
+    return (F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")).alias("lang")
 
 
 def learn(docs: DataFrame, labels: DataFrame, per_label: int = TEXTS_PER_LABEL) -> Grammar:
     """Find insulting stems in about ``per_label`` whole texts of each label.
 
-    ``docs`` needs doc_id and text, ``labels`` doc_id and toxic (0 or 1; the
-    higher one counts if an id repeats). The sample is drawn from the labels alone,
+    ``docs`` needs doc_id and text, and lang if languages are to be told apart;
+    ``labels`` doc_id and toxic (0 or 1; the higher one counts if an id repeats). A
+    stem weighs 1 if only toxic texts use it, and 0 if clean ones do as often. The sample is drawn from the labels alone,
     so it is small enough to broadcast and only its own texts are ever moved.
     """
     usable = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = bounded_sample(usable, "toxic", "doc_id", per_label)
-    labelled = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(sample), "doc_id")
+    labelled = docs.select("doc_id", "text", _language(docs)).where(F.col("text").isNotNull()).join(F.broadcast(sample), "doc_id")
     # Copies of a text are no further evidence for its words.
-    texts = (labelled.groupBy("toxic", F.sha2("text", 256).alias("copy"))
-             .agg(F.first("text").alias("text")).select("text", "toxic").persist())
+    texts = (labelled.groupBy("lang", "toxic", F.sha2("text", 256).alias("copy"))
+             .agg(F.first("text").alias("text")).select("text", "lang", "toxic").persist())
     try:
-        sizes = dict(texts.groupBy("toxic").count().collect())
-        a, c = F.col("toxic"), F.col("clean")
-        n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
-        if not n_toxic or not n_clean:
-            return Grammar({})
+        sizes = texts.groupBy("lang").agg(F.sum("toxic").alias("n_toxic"), F.sum(1 - F.col("toxic")).alias("n_clean"))
+        a, c, n_toxic, n_clean = map(F.col, ("toxic", "clean", "n_toxic", "n_clean"))
         share = n_toxic / (n_toxic + n_clean)
         plus = lambda x, expected: F.when(x > 0, x * F.log(x / expected)).otherwise(0.0)
         evidence = plus(a, (a + c) * share) + plus(c, (a + c) * (1 - share))
         precision = (a / n_toxic) / (a / n_toxic + c / n_clean)
-        found = (map_arrow(texts, _count_stems, "stem string, toxic long, clean long").groupBy("stem")
+        found = (map_arrow(texts, _count_stems, "lang string, stem string, toxic long, clean long").groupBy("lang", "stem")
                  .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-                 .select("stem", "toxic", evidence.alias("evidence"), precision.alias("precision"))
-                 .where((F.col("precision") >= 0.99) & (F.col("evidence") >= LEAST_EVIDENCE))
-                 .orderBy(F.desc("evidence"), "stem").limit(MOST_STEMS).collect())
+                 .join(F.broadcast(sizes.where("n_toxic > 0 and n_clean > 0")), "lang")
+                 .select("lang", "stem", "toxic", evidence.alias("evidence"), precision.alias("precision"))
+                 .where((F.col("precision") > 0.5) & (F.col("evidence") >= LEAST_EVIDENCE))
+                 .orderBy(F.desc("evidence"), "lang", "stem").limit(MOST_STEMS).collect())
     finally:
         texts.unpersist()
-    often = {row["stem"]: row["toxic"] for row in found}
+    often = {(row["lang"], row["stem"]): row["toxic"] for row in found}
     # Of stems that mark the same texts, the longest says most; the others add nothing.
-    covered = {stem[:-1] for stem, n in often.items() if often.get(stem[:-1]) == n}
-    return Grammar({row["stem"]: row["precision"] for row in found if row["stem"] not in covered})
+    covered = {(lang, stem[:-1]) for (lang, stem), n in often.items() if often.get((lang, stem[:-1])) == n}
+    insults: dict[str, dict[str, float]] = {}
+    for row in found:
+        if (row["lang"], row["stem"]) not in covered:
+            insults.setdefault(row["lang"], {})[row["stem"]] = (2 * row["precision"] - 1) ** SHARPNESS
+    return Grammar(insults)
 
 
 def score_toxicity(docs: DataFrame, grammar: Grammar, threshold: float = 0.3) -> DataFrame:
-    """Score every whole text; needs doc_id and text. Null and empty texts score 0, equal texts score the same."""
+    """Score every whole text; needs doc_id and text, and uses lang if there is one.
+
+    Null and empty texts score 0, equal texts in one language score the same.
+    """
     def score(batches):
         for batch in pieces(batches, "text", 2 << 20):
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(grammar.scores(batch.column("text")), pa.float64())],
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(grammar.scores(batch.column("text"), batch.column("lang")), pa.float64())],
                                              ["doc_id", "score"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), _language(docs))
     return map_arrow(rows, score, "doc_id long, score double").withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

@@ -135,6 +135,19 @@ def test_toxicity_learns_and_weighs(spark):
     assert toxicity.learn(labelled, labelled.limit(0)).insults == {}
 
 
+def test_insults_are_weighed_per_language(spark):
+    # Made-up insults. "snarkle" is one in xx and an everyday word in yy; clean texts quote or negate it, and a few use it.
+    rng = random.Random(11)
+    rows = [(i, "xx", f"{sentence(rng, 20)}. You snarkle.", 1) for i in range(100)]
+    rows += [(100 + i, "xx", f"{sentence(rng, 20)}. {'Nobody is a snarkle' if i < 30 else 'A snarkle' if i < 31 else 'Fine'}.", 0) for i in range(100)]
+    rows += [(200 + i, "yy", f"{sentence(rng, 20)} snarkle{' gloopish' * (i % 2)}.", i % 2) for i in range(200)]
+    labelled = spark.createDataFrame(rows, "doc_id long, lang string, text string, toxic int")
+    grammar = toxicity.learn(labelled, labelled)
+    assert 0.3 < grammar.by_language["xx"]["snarkle"] < 1 and set(grammar.by_language["yy"]) == {"gloopish"}
+    scored = [toxicity.score_toxicity(documents(spark, ["You snarkle"], lang), grammar).first().predicted for lang in ("xx", "yy", "zz")]
+    assert scored == [1, 0, 1]
+
+
 def test_texts_under_one_banner_all_teach(spark):
     # Made-up insult below a banner that every page of a source has.
     rng = random.Random(10)
