@@ -4,7 +4,9 @@ Every text gets a few plain measures. Fixed cutoffs would punish a source for
 its style, so the limits come from the data: mergeable quantile sketches of each
 measure, built in every task and merged per language and source, give the upper
 quartile and the spread, and a document far outside of them is dropped. Groups
-too small to judge use the merged sketches of their language, then of all.
+too small to judge use the merged sketches of their language, then of all. No
+limit may exceed the one that the sources of its language set together, each with
+the same weight, so a source full of junk does not make junk normal.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from tessera.llm.words import hash_words, mix, ngram_runs, utf8
 SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 8
 FEWEST_ROWS = 200  # a group with fewer documents borrows the limits of a larger one
+FEWEST_SOURCES = 5  # among fewer, a single source could set the upper quartile of all
+SOURCE_POINTS = 20  # quantiles that stand for a source where each weighs the same
 SPREADS = 4.0  # how many interquartile ranges above the upper quartile are still normal
 
 # Shares that a clean text keeps low, with the least spread assumed for each.
@@ -97,6 +101,21 @@ def _limits(sketches: DataFrame, keys: list[str], name: str) -> DataFrame:
     return merged.select(*keys, *map(limit, SHARES))
 
 
+def _shared_limits(sketches: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Upper limits that the sources of a group set together, whatever their sizes; none for too few sources."""
+    ranks = F.array(*[F.lit((k + 0.5) / SOURCE_POINTS) for k in range(SOURCE_POINTS)])
+    quantiles = [F.when(F.kll_sketch_get_n_double(c) > 0, F.kll_sketch_get_quantile_double(c, ranks)).alias(c) for c in SHARES]
+    points = sketches.select(*keys, *quantiles).select(*keys, F.inline(F.arrays_zip(*SHARES)))
+    quartiles = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *[F.percentile_approx(c, [0.25, 0.75]).alias(c) for c in SHARES])
+
+    def limit(c: str) -> Column:
+        low, high = F.col(c)[0], F.col(c)[1]
+        value = high + SPREADS * F.greatest(high - low, F.lit(SHARES[c][2]))
+        return F.when(F.col("n") >= FEWEST_SOURCES * SOURCE_POINTS, value).alias(f"{name}_{c}")
+
+    return quartiles.select(*keys, *map(limit, SHARES))
+
+
 def quality_verdicts(docs: DataFrame) -> DataFrame:
     """Measure every document and judge it by the limits of its language and source.
 
@@ -118,11 +137,14 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
                 .agg(*[F.kll_sketch_agg_double(F.when(~F.col("base_failed"), F.col(c))).alias(c) for c in SHARES])
                 .withColumn("_all", F.lit(1)))
     limits = (sketches.select("_lang", "_source", "_all").join(_limits(sketches, ["_lang", "_source"], "own"), ["_lang", "_source"])
-              .join(_limits(sketches, ["_lang"], "lang"), "_lang").join(_limits(sketches, ["_all"], "all"), "_all"))
+              .join(_limits(sketches, ["_lang"], "lang"), "_lang").join(_limits(sketches, ["_all"], "all"), "_all")
+              .join(_shared_limits(sketches, ["_lang"], "shared"), "_lang", "left")
+              .join(_shared_limits(sketches, ["_all"], "shared_all"), "_all", "left"))
     judged = measured.join(limits, ["_lang", "_source"], "left")
     normal = F.lit(True)
     for share in SHARES:
-        limit = F.coalesce(*[F.col(f"{name}_{share}") for name in ("own", "lang", "all")])
+        first = lambda *names: F.coalesce(*[F.col(f"{name}_{share}") for name in names])
+        limit = F.least(first("own", "lang", "all"), first("shared", "shared_all"))  # a missing one does not bound the other
         normal = normal & F.coalesce(F.col(share) <= limit, F.lit(True))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          (~F.col("base_failed") & normal).alias("kept"), *SHARES)

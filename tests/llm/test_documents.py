@@ -175,6 +175,17 @@ def test_quality_measures_and_adaptive_limits(spark):
     assert quality.quality_verdicts(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_a_source_full_of_junk_does_not_set_its_own_limit(spark):
+    # Deliberately corrupted text, made up for the test: a third of source 0 and most of source 1.
+    rng = random.Random(12)
+    junk = {(source, k) for source, n in ((0, 80), (1, 200)) for k in range(n)}
+    rows = [(240 * source + k, ("###$$$ " if (source, k) in junk else " ").join(sentence(rng, 40).split()), "en", str(source))
+            for source in range(10) for k in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    dropped = {r.doc_id for r in quality.quality_verdicts(docs).where("not kept").collect()}
+    assert dropped == {240 * source + k for source, k in junk}
+
+
 def test_benchmark_items_are_found(spark):
     rng = random.Random(8)
     items = [sentence(rng, n) for n in (15, 30, 59, 40, 3)] + [None, ""]
