@@ -1,8 +1,8 @@
-"""Arrow batches inside Spark tasks: bounded pieces of long texts, and whole groups of sorted rows."""
+"""Arrow batches inside Spark tasks: bounded pieces of long texts, whole groups of sorted rows, sums of arrays."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,35 @@ class Scratch:
         df.write.parquet(f"{self.folder}/{name}")
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
+    def drop(self, name: str) -> None:
+        """Remove a table that this run has kept and no longer reads."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def matrix(batch: pa.RecordBatch, column: str) -> np.ndarray:
+    """A column of equally long lists as a matrix with a row for each of them."""
+    return batch.column(column).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+
+
+def summed(df: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray], element: str = "double") -> np.ndarray | None:
+    """The sum of the equally large arrays that ``function`` makes of all batches, flat; None without rows.
+
+    Every task adds up its own batches, and Spark adds up the tasks' sums place by place,
+    so the driver gets one array however many rows there are.
+    """
+    def add(batches):
+        done = None
+        for batch in batches:
+            if batch.num_rows:
+                part = function(batch).ravel()
+                done = part if done is None else done + part
+        if done is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([done.tolist()])], ["parts"])
+
+    sums = map_arrow(df, add, f"parts array<{element}>").select(F.posexplode("parts")).groupBy("pos").agg(F.sum("col").alias("sum")).collect()
+    return np.array([row["sum"] for row in sorted(sums)]) if sums else None
+
 
 def pieces(batches: Iterator[pa.RecordBatch], column: str, most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows holding about ``most`` bytes of ``column``; one longer value stands alone."""

@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import Scratch
+from tessera.llm.skew import join_hot
+from tessera.llm.spans import bind
 
 MOST_REPEATS = 4.0
 MOST_BLOCKS = 4096
@@ -35,9 +37,16 @@ def estimated_tokens(text: Column) -> Column:
 
 def _tempered(shares: Column, exponent: Column) -> Column:
     """Weights of an array of shares at an exponent."""
-    raised = F.transform(shares, lambda share: F.pow(share, exponent))
-    total = F.aggregate(raised, F.lit(0.0), lambda a, b: a + b)
-    return F.transform(raised, lambda value: value / total)
+    return _shared_out(F.transform(shares, lambda share: F.pow(share, exponent)))
+
+
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda a, b: a + b)
+
+
+def _shared_out(numbers: Column) -> Column:
+    """Each number's part of their sum, which is computed once."""
+    return bind(numbers, lambda all_: bind(_sum(all_), lambda total: F.transform(all_, lambda number: number / total)))
 
 
 def repeats_at_most(limit: float, budget_share: float) -> Callable[[Column, Column], Column]:
@@ -54,8 +63,8 @@ def find_exponent(shares: Column, goal: Callable[[Column, Column], Column]) -> C
     """The smallest exponent from 0 to 1 that meets the goal, which higher exponents must meet too; else 1."""
     def halve(bounds: Column, _: Column) -> Column:
         middle = (bounds["low"] + bounds["high"]) / 2
-        met = goal(shares, _tempered(shares, middle))
-        return F.struct(F.when(met, bounds["low"]).otherwise(middle).alias("low"), F.when(met, middle).otherwise(bounds["high"]).alias("high"))
+        return bind(bind(_tempered(shares, middle), lambda weights: goal(shares, weights)), lambda met: F.struct(
+            F.when(met, bounds["low"]).otherwise(middle).alias("low"), F.when(met, middle).otherwise(bounds["high"]).alias("high")))
 
     found = F.aggregate(F.sequence(F.lit(1), F.lit(HALVINGS)), F.struct(F.lit(0.0).alias("low"), F.lit(1.0).alias("high")), halve)["high"]
     return F.when(goal(shares, _tempered(shares, F.lit(0.0))), F.lit(0.0)).otherwise(found)
@@ -74,12 +83,11 @@ def mix_sources(docs: DataFrame, budget_share: float = 1.0, most_repeats: float
     rows = keep(docs.select("doc_id", F.col("source").cast("string").alias("source"), estimated_tokens(F.col("text").cast("string")).alias("tokens"),
                             F.coalesce("source", F.lit("")).alias("_source")), "documents")
     sources = rows.where("tokens > 0").groupBy("_source").agg(F.sum("tokens").alias("_total"), F.count(F.lit(1)).alias("_n"))
-    shares = F.transform("totals", lambda total: total / F.aggregate("totals", F.lit(0.0), lambda a, b: a + b))
     goal = entropy_at_most(entropy) if entropy is not None else repeats_at_most(most_repeats, budget_share)
     # One number per source.
-    mix = (sources.agg(F.collect_list(F.col("_total").cast("double")).alias("totals")).select("totals", shares.alias("shares"))
+    mix = (sources.agg(F.collect_list(F.col("_total").cast("double")).alias("totals")).select("totals", _shared_out(F.col("totals")).alias("shares"))
            .select("totals", "shares", find_exponent(F.col("shares"), goal).alias("exponent"))
-           .select("exponent", F.aggregate("totals", F.lit(0.0), lambda a, b: a + b).alias("tokens"),
+           .select("exponent", _sum(F.col("totals")).alias("tokens"),
                    F.aggregate("shares", F.lit(0.0), lambda a, share: a + F.pow(share, F.col("exponent"))).alias("scale")).first())
     if not mix["tokens"]:
         return rows.select("doc_id", "source", "tokens", F.lit(0.0).alias("weight"), F.lit(0).cast("long").alias("copies"))
@@ -88,7 +96,7 @@ def mix_sources(docs: DataFrame, budget_share: float = 1.0, most_repeats: float
     sources = (sources.withColumn("weight", F.pow(F.col("_total") / mix["tokens"], F.lit(mix["exponent"])) / mix["scale"])
                .withColumn("_passes", F.floor(wanted / F.col("_total") + 1e-9)).withColumn("_rest", wanted - F.col("_passes") * F.col("_total"))
                .withColumn("_blocks", F.greatest(F.lit(1), F.least(F.lit(MOST_BLOCKS), F.col("_n") / BLOCK_DOCUMENTS)).cast("int")))
-    dealt = rows.join(sources, "_source", "left").withColumn("_block", F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.coalesce("_blocks", F.lit(1))))
+    dealt = join_hot(rows, sources, ["_source"], "_n", F.xxhash64("doc_id", F.lit(SEED + 2)), "left").withColumn("_block", F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.coalesce("_blocks", F.lit(1))))
     before = Window.partitionBy("_source").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (dealt.groupBy("_source", "_block").agg(F.sum("tokens").alias("_tokens"))
               .select("_source", "_block", F.coalesce(F.sum("_tokens").over(before), F.lit(0)).alias("_before")))

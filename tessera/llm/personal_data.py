@@ -1,8 +1,7 @@
 """Personal data in texts: patterns propose spans, checksums confirm them, nearby words adjust their score.
 
 Everything is a Spark SQL expression on one row, so a text never leaves the JVM
-and nothing is shuffled. A pattern cuts the text into what lies between its
-matches and the matches themselves; their lengths add up to the positions.
+and nothing is shuffled. Numbers that are common elsewhere too, such as those of passports, count only near a word that names them.
 Cheap tests keep texts without an ``@``, a plus sign or enough digits away from the patterns.
 """
 
@@ -14,14 +13,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CONTEXT_CHARS = 40
+from tessera.llm.spans import CONTEXT_CHARS, SPANS, listed, matches, parts
+
 LEAST_SCORE = 0.5
 
 
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data. ``worth`` tests a text cheaply, ``valid`` confirms a match, ``score`` is
-    what a confirmed match counts without, and ``score + 0.2`` with, one of the words in ``context`` before it."""
+    what a confirmed match counts without, and ``score + 0.2`` with, one of the words in ``context`` before it.
+    It is personal data from ``LEAST_SCORE`` on."""
 
     name: str
     pattern: str
@@ -30,6 +31,9 @@ class Kind:
     score: float
     context: str
 
+    def scored(self, before: Column) -> Column:
+        return F.when(F.lower(before).rlike(self.context), F.lit(self.score + 0.2)).otherwise(F.lit(self.score))
+
 
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
@@ -93,67 +97,49 @@ KINDS = (
          "phone|call|tel|fax|mobil"),
     Kind("iban", _iban_pattern(),
          lambda text: text.rlike("[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}"), _is_iban, 0.6, "iban|account|konto|compte|cuenta"),
+    Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
+         lambda text: text.rlike("[0-9]{3}-[0-9]{2}-[0-9]{4}"), lambda match: ~match.rlike("^(000|666|9)|-00-|0000$"), 0.4, r"\bssn\b|social security"),
+    Kind("passport", r"(?<![A-Za-z0-9])[A-Z]{1,2}[0-9]{6,8}(?![A-Za-z0-9])",
+         lambda text: text.rlike("(?i)passport|passeport|reisepass|pasaporte"), lambda match: F.lit(True), 0.4, "passport|passeport|reisepass|pasaporte"),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
-def _parts(text: Column, kind: Kind) -> Column:
-    """The text as an array of (between, match): what lies before each match, and the match; none after the last."""
-    return F.arrays_zip(F.split(text, kind.pattern, -1).alias("between"),
-                        F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("match"))
-
-
 def _spans(text: Column, order: int, kind: Kind) -> Column:
     """Confirmed matches as an array of (start, kind number, end, score), by start, in code points."""
-    spans = "array<struct<start:long,kind:int,end:long,score:double>>"
-    empty = F.array().cast(spans)
-
-    def add(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["between"])
-        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        near = F.lower(F.right(part["between"], F.lit(CONTEXT_CHARS))).rlike(kind.context)
-        span = F.struct(start.alias("start"), F.lit(order).alias("kind"), end.alias("end"),
-                        F.when(near, F.lit(kind.score + 0.2)).otherwise(F.lit(kind.score)).alias("score"))
-        found = F.when(part["match"].isNotNull() & kind.valid(part["match"]), F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
-        return F.struct(end.cast("long").alias("at"), found.cast(spans).alias("spans"))
-
-    first = F.struct(F.lit(0).cast("long").alias("at"), empty.alias("spans"))
-    return F.when(kind.worth(text), F.aggregate(_parts(text, kind), first, add, lambda done: done["spans"])).otherwise(empty)
-
-
-def _listed(spans: Column) -> Column:
-    """Spans as kind:start:end, by start and then by kind, joined by commas."""
-    names = F.array(*[F.lit(kind.name) for kind in KINDS])
-    return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(
-        ":", F.element_at(names, s["kind"] + 1), s["start"].cast("string"), s["end"].cast("string"))), ",")
+    confirmed = F.filter(matches(text, kind.pattern), lambda m: kind.valid(m["match"]))
+    scored = F.transform(confirmed, lambda m: F.struct(m["start"].alias("start"), F.lit(order).alias("kind"), m["end"].alias("end"), kind.scored(m["before"]).alias("score")))
+    empty = F.array().cast(SPANS)
+    return F.when(kind.worth(text), F.filter(scored, lambda span: span["score"] >= LEAST_SCORE)).otherwise(empty)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Find e-mail addresses, IP addresses, payment cards, phone numbers and bank accounts in every whole text.
+    """Find e-mail addresses, IP addresses, payment cards, phone numbers, bank accounts and identity numbers in every whole text.
 
     Needs doc_id and text, ignores other columns. Returns one row per input row:
     the number of spans of each kind, ``found`` (array of start, kind, end and score, in
     code points, end exclusive), ``spans`` as text, and a hash of the spans that are
-    not bank accounts. A null text counts as empty. A kind's own spans never overlap; spans of different kinds may.
+    of the first four kinds. A null text counts as empty. A kind's own spans never overlap; spans of different kinds may.
     """
     rows = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     rows = rows.select("doc_id", *[_spans(F.col("text"), k, kind).alias(kind.name) for k, kind in enumerate(KINDS)])
-    every = F.filter(F.concat(*[F.col(kind.name) for kind in KINDS]), lambda span: span["score"] >= LEAST_SCORE)
+    every, names = F.concat(*[F.col(kind.name) for kind in KINDS]), [kind.name for kind in KINDS]
     return rows.select(
         "doc_id", *[F.size(name).cast("long").alias(f"n_{name}") for name in BASE_KINDS],
-        F.sha2(_listed(F.concat(*BASE_KINDS)), 256).alias("base_sha256"), _listed(every).alias("spans"),
+        F.sha2(listed(F.concat(*BASE_KINDS), names), 256).alias("base_sha256"), listed(every, names).alias("spans"),
         F.size("iban").cast("long").alias("n_iban"),
         F.transform(F.array_sort(every), lambda s: F.struct(
-            s["start"].alias("start"), s["end"].alias("end"), F.element_at(F.array(*[F.lit(k.name) for k in KINDS]), s["kind"] + 1).alias("kind"),
+            s["start"].alias("start"), s["end"].alias("end"), F.element_at(F.array(*[F.lit(name) for name in names]), s["kind"] + 1).alias("kind"),
             s["score"].alias("score"))).alias("found"))
 
 
 def _redacted(text: Column, kind: Kind) -> Column:
     def put_back(part: Column) -> Column:
         match = part["match"]
-        return F.concat(part["between"], F.when(match.isNull(), F.lit("")).when(kind.valid(match), F.lit(f"[{kind.name}]")).otherwise(match))
+        counts = kind.valid(match) & (kind.scored(F.right(part["between"], F.lit(CONTEXT_CHARS))) >= LEAST_SCORE)
+        return F.concat(part["between"], F.when(match.isNull(), F.lit("")).when(counts, F.lit(f"[{kind.name}]")).otherwise(match))
 
-    return F.when(kind.worth(text), F.array_join(F.transform(_parts(text, kind), put_back), "")).otherwise(text)
+    return F.when(kind.worth(text), F.array_join(F.transform(parts(text, kind.pattern), put_back), "")).otherwise(text)
 
 
 def redact(docs: DataFrame, column: str = "text") -> DataFrame:

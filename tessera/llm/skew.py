@@ -1,0 +1,29 @@
+"""Joins whose keys may hold a large part of all rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SLICES = 1000
+
+
+def join_hot(rows: DataFrame, side: DataFrame, keys: Sequence[str], size: str, deal: Column, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with a side that has one row for each key, and keep every task small.
+
+    ``size`` is the side's column with the number of rows that have the key, and
+    ``deal`` a hash that differs between those rows. A key with over a
+    thousandth of all rows is cut into slices, and its row of the side is
+    repeated for each. Fewer than a thousand keys can be that large, so the list of them is
+    broadcast whatever the input. ``how`` is inner or left. Null keys find no partner.
+    """
+    keys = list(keys)
+    total = side.agg(F.sum(size)).first()[0] or 0
+    slices = F.ceil(F.col(size) * SLICES / F.lit(max(total, 1))).cast("int")
+    hot = side.where(F.col(size) * SLICES > total).select(*keys, slices.alias("_slices"))
+    dealt = (rows.join(F.broadcast(hot), keys, "left")
+             .withColumn("_slice", F.pmod(deal, F.coalesce("_slices", F.lit(1))).cast("int")).drop("_slices"))
+    repeated = side.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.greatest(slices, F.lit(1)) - 1)))
+    return dealt.join(repeated, [*keys, "_slice"], how).drop("_slice")
