@@ -25,9 +25,9 @@ def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_csv_raw(spark: SparkSession, path: str, header: bool = True, multi_line: bool = False,
-                 escape: str = '"', schema: T.StructType | None = None) -> DataFrame:
-    """CSV read as strings (or with a declared schema), optionally headerless or multi-line."""
-    reader = spark.read.option("header", header).option("multiLine", multi_line).option("escape", escape)
+                 escape: str = '"', schema: T.StructType | None = None, options: dict | None = None) -> DataFrame:
+    """CSV read as strings (or with a declared schema), optionally headerless or multi-line; ``options`` are Spark's."""
+    reader = spark.read.option("header", header).option("multiLine", multi_line).option("escape", escape).options(**options or {})
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

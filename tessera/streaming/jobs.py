@@ -141,7 +141,7 @@ def run_orders_per_day(orders: DataFrame, table_dir: str, checkpoint_dir: str) -
 
 # ---------------------------------------------------------------- jobs over a table folder
 
-def _job_dirs(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
+def job_folders(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
     """Stable sink and checkpoint folders for a job over one source folder (so reruns resume)."""
     tag = hashlib.md5(root.rstrip("/").encode()).hexdigest()[:12]
     base = output_path(spark, f"{name}/{tag}")
@@ -150,7 +150,7 @@ def _job_dirs(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
 
 def stream_word_count(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw word counts per micro-batch over the review lines; returns the totals over all batches."""
-    sink, ckpt = _job_dirs(spark, "stream_word_count", root)
+    sink, ckpt = job_folders(spark, "stream_word_count", root)
     lines = stream_table(spark, root, "review_lines", LINE_SCHEMA, files_per_batch)
     run_batch_word_count(lines, sink, ckpt)
     return word_totals(spark, sink)
@@ -164,7 +164,7 @@ GROUP BY word
 
 def stream_batch_preview(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top k raw words of each micro-batch of the review lines: batch_id, rank, word, count."""
-    sink, ckpt = _job_dirs(spark, "stream_batch_preview", root)
+    sink, ckpt = job_folders(spark, "stream_batch_preview", root)
     lines = stream_table(spark, root, "review_lines", LINE_SCHEMA)
     run_batch_preview(lines, sink, ckpt, k)
     return spark.read.schema("word string, count long, rank int, batch_id long").parquet(sink).select(
@@ -177,7 +177,7 @@ def _orders_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_ingest_orders(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the orders as a stream into an append-only table without repeated order ids."""
-    table, ckpt = _job_dirs(spark, "stream_ingest_orders", root)
+    table, ckpt = job_folders(spark, "stream_ingest_orders", root)
     run_order_ingest(_orders_stream(spark, root), table, ckpt)
     return spark.read.schema(MARKETPLACE_SCHEMAS["shop_orders"]).parquet(table)
 
@@ -187,7 +187,7 @@ STREAM_INGEST_ORDERS_SQL = "SELECT DISTINCT * FROM shop_orders"
 
 def stream_orders_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Running distinct orders per purchase date over the order stream (late rows included)."""
-    table, ckpt = _job_dirs(spark, "stream_orders_per_day", root)
+    table, ckpt = job_folders(spark, "stream_orders_per_day", root)
     run_orders_per_day(_orders_stream(spark, root), table, ckpt)
     return spark.read.schema("purchase_date date, orders long").parquet(table)
 

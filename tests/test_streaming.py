@@ -7,8 +7,9 @@ import shutil
 from conftest import assert_same_rows, duck
 from pyspark.sql import functions as F
 
-from tessera.sources.tables import MARKETPLACE_SCHEMAS
-from tessera.streaming import jobs
+from tessera.sources.tables import MARKETPLACE_SCHEMAS, OTHER_SCHEMAS
+from tessera.sources.versions import VersionedTable
+from tessera.streaming import jobs, weather_hours
 
 
 def _stage(spark, root, table, folder, parts):
@@ -115,3 +116,23 @@ def test_timed_stream_keeps_running(spark, sf001, tmp_path):
     finally:
         query.stop()
     assert_same_rows(jobs.word_totals(spark, sink), duck(sf001, jobs.STREAM_WORD_COUNT_SQL))
+
+
+def test_weather_hours_follow_late_and_repeated_readings(spark, sf001, tmp_path):
+    """Any split into batches, a restart and readings that come again give the same figures."""
+    files = _stage(spark, sf001, "weather_minutes", str(tmp_path / "w"), 5)
+    want = duck(sf001, weather_hours.STREAM_WEATHER_HOURS_SQL)
+    exact = []
+    for name, order, cut in (("late", files[::-1], 2), ("once", files, 5)):
+        source, table = str(tmp_path / name), VersionedTable(spark, str(tmp_path / f"{name}-hours"))
+        for part in (order[:cut], order[cut:]):
+            _deliver(part, source)
+            readings = jobs.stream_files(spark, source, OTHER_SCHEMAS["weather_minutes"], files_per_batch=1 if name == "late" else None)
+            query = weather_hours.follow_weather_hours(readings, table, str(tmp_path / f"{name}-checkpoint"), "0 seconds")
+            query.processAllAvailable()
+            assert query.isActive
+            query.stop()
+        assert_same_rows(table.read(), want)
+        exact.append(sorted(map(tuple, table.read().collect())))
+        assert len(table.versions()) <= 4
+    assert exact[0] == exact[1]
