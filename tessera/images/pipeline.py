@@ -153,6 +153,61 @@ def pooled_projection_model(height: int = 150, width: int = 150, grid: int = 5,
     return make
 
 
+def _edge_filters(size: int, directions: int) -> np.ndarray:
+    """Filters (size, size, 3, n) for edges in so many directions, in brightness and in two colour contrasts."""
+    at = np.arange(size) - (size - 1) / 2
+    y, x = np.meshgrid(at, at, indexing="ij")
+    waves = []
+    for turn in range(directions):
+        angle = np.pi * turn / directions
+        along = x * np.cos(angle) + y * np.sin(angle)
+        for phase in (0.0, np.pi / 2):
+            wave = np.exp(-(x * x + y * y) / (size / 2) ** 2) * np.cos(2 * np.pi * along / size + phase)
+            waves.append(wave - wave.mean())
+    colours = np.array([[1, 1, 1], [1, -1, 0], [-0.5, -0.5, 1]]) / np.sqrt(3)
+    bank = np.array([wave[:, :, None] * colour for wave in waves for colour in colours])
+    return (bank / np.sqrt((bank ** 2).sum(axis=(1, 2, 3), keepdims=True))).transpose(1, 2, 3, 0).astype(np.float32)
+
+
+def _convolved(images: np.ndarray, filters: np.ndarray, stride: int) -> np.ndarray:
+    """Valid convolution of (n, h, w, c) with (size, size, c, k), then only what is above zero."""
+    size = filters.shape[0]
+    windows = np.lib.stride_tricks.sliding_window_view(images, (size, size), axis=(1, 2))[:, ::stride, ::stride]
+    return np.maximum(np.tensordot(windows, filters, axes=([4, 5, 3], [0, 1, 2])), 0.0)
+
+
+def _pooled(maps: np.ndarray, cells: int) -> np.ndarray:
+    """Means over a grid of cells by cells; a rest at the edges is left out."""
+    n, h, w, k = maps.shape
+    h, w = h // cells, w // cells
+    return maps[:, :h * cells, :w * cells].reshape(n, cells, h, cells, w, k).mean(axis=(2, 4))
+
+
+CONVOLUTION_FEATURES = 3 * 3 * 64 + 24 + 6
+
+
+def convolution_model(height: int = 150, width: int = 150, seed: int = 16) -> Callable[[], Callable[[np.ndarray], np.ndarray]]:
+    """A frozen convolutional network: edges in four directions and three colour contrasts, then combinations of them.
+
+    The first layer's filters follow from a formula, the second layer's from ``seed``; nothing is trained. The output
+    holds the second layer's mean activations over 3 by 3 cells, the first layer's over
+    the whole picture, and each colour's mean and spread.
+    """
+    def make():
+        first = _edge_filters(7, 4)
+        second = np.random.default_rng(seed).normal(0, 1 / np.sqrt(9 * first.shape[3]), (3, 3, first.shape[3], 64)).astype(np.float32)
+
+        def predict(batch: np.ndarray) -> np.ndarray:
+            images = batch.reshape(-1, height, width, 3).astype(np.float32)
+            edges = _convolved(images, first, 3)
+            shapes = _pooled(_convolved(_pooled(edges, 24), second, 1), 3)
+            return np.column_stack([shapes.reshape(len(images), -1), edges.mean(axis=(1, 2)), images.mean(axis=(1, 2)), images.std(axis=(1, 2))])
+
+        return predict
+
+    return make
+
+
 def extract_features(prepared: DataFrame, make_model: Callable[[], Callable[[np.ndarray], np.ndarray]],
                      n_inputs: int, n_features: int, batch_size: int = 16) -> DataFrame:
     """Run a frozen network over batches of ``batch_size`` images; flattened features per image.

@@ -31,26 +31,25 @@ def decode_png(content: bytes | None) -> np.ndarray | None:
         lines = np.frombuffer(zlib.decompress(b"".join(packed)), np.uint8).reshape(height, 1 + width * channels)
     except (zlib.error, ValueError):
         return None
+    if lines[:, 0].max(initial=0) > 4:
+        return None
     return _unfiltered(lines[:, 0], lines[:, 1:].reshape(height, width, channels).astype(np.int32))
 
 
 def _unfiltered(filters: np.ndarray, pixels: np.ndarray) -> np.ndarray:
-    """Undo the per-line prediction from the pixel on the left, the one above, their mean or the nearest of three."""
-    above = np.zeros(pixels.shape[1:], np.int32)
-    for kind, line in zip(filters, pixels):
-        if kind == 1:
-            line[:] = np.cumsum(line, axis=0) & 255
-        elif kind == 2:
-            line[:] = (line + above) & 255
-        elif kind in (3, 4):
-            left = corner = np.zeros(pixels.shape[2], np.int32)
-            for x in range(len(line)):
-                if kind == 3:
-                    guess = (left + above[x]) // 2
-                else:
-                    sides = np.stack([left, above[x], corner])
-                    guess = np.take_along_axis(sides, np.abs(left + above[x] - corner - sides).argmin(axis=0)[None], 0)[0]
-                line[x] = (line[x] + guess) & 255
-                left, corner = line[x], above[x]
-        above = line
-    return pixels.astype(np.uint8)
+    """Undo the per-line prediction from the pixel on the left, the one above, their mean or the nearest of three.
+
+    A pixel needs its neighbours on the left, above and in the corner between, so all
+    pixels of one diagonal are computed at once.
+    """
+    height, width, channels = pixels.shape
+    done = np.zeros((height + 1, width + 1, channels), np.int32)
+    for diagonal in range(height + width - 1):
+        y = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
+        x = diagonal - y
+        left, above, corner = done[y + 1, x], done[y, x + 1], done[y, x]
+        sides = np.stack([left, above, corner])
+        nearest = np.take_along_axis(sides, np.abs(left + above - corner - sides).argmin(axis=0)[None], 0)[0]
+        guess = np.choose(filters[y][:, None], [0, left, above, (left + above) // 2, nearest])
+        done[y + 1, x + 1] = (pixels[y, x] + guess) & 255
+    return done[1:, 1:].astype(np.uint8)

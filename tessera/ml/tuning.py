@@ -1,62 +1,16 @@
-"""Grid search with k-fold cross-validation over a fold column.
-
-Every (point, fold) fit is an independent MLlib job; they run concurrently
-from a thread pool, the way ``CrossValidator(parallelism=...)`` does.  Two
-savings over a plain cross-validator:
-
-* points that the estimator cannot tell apart (a caller-supplied canonical
-  key, e.g. iteration counts that a closed-form solver ignores) are fitted
-  once and their score shared;
-* the training table is cached once with partitions sized by its row count,
-  so a small table (a few thousand rows) is not scattered over many tiny
-  tasks whose scheduling would cost more than the fit.
-"""
+"""Partitions of a small table that many fits read again."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Hashable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Rows per partition when a tuning table is cached.
 ROWS_PER_PARTITION = 200_000
 
 
 def sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Cache ``df`` in ceil(rows / rows_per_partition) partitions."""
+    """Cache ``df`` in ceil(rows / rows_per_partition) partitions, so that a small table isn't scattered over many tiny tasks."""
     n = df.count()
     return df.repartition(max(1, math.ceil(n / rows_per_partition))).cache()
-
-
-def cross_validate(data: DataFrame, points: Sequence, fit: Callable[[DataFrame, object], object],
-                   score: Callable[[DataFrame], float], folds: int, canonical: Callable[[object], Hashable] = None,
-                   fold_col: str = "fold", parallelism: int = 8) -> list[float]:
-    """Mean held-out score of every point over ``folds`` folds of ``data``.
-
-    ``fit(train, point)`` returns a fitted model; ``score(predictions)``
-    returns a number for the model's predictions on the held-out fold.
-    """
-    canonical = canonical or (lambda p: p)
-    cached = sized(data)
-    unique: dict[Hashable, object] = {}
-    for p in points:
-        unique.setdefault(canonical(p), p)
-    trains = {f: cached.where(F.col(fold_col) != f) for f in range(folds)}
-    tests = {f: cached.where(F.col(fold_col) == f) for f in range(folds)}
-
-    def run(task):
-        key, f = task
-        model = fit(trains[f], unique[key])
-        return key, f, score(model.transform(tests[f]))
-
-    tasks = [(k, f) for k in unique for f in range(folds)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, tasks))
-    cached.unpersist()
-    sums: dict[Hashable, list[float]] = {}
-    for key, _, s in results:
-        sums.setdefault(key, []).append(s)
-    return [sum(sums[canonical(p)]) / len(sums[canonical(p)]) for p in points]

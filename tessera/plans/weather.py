@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from statistics import fmean
+
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +12,9 @@ from pyspark.sql import functions as F
 from tessera.functions.hashing import split_label, unit_hash
 from tessera.functions.scalar import parse_ts
 from tessera.ml.features import assemble, fit_zscore, impute_median
-from tessera.ml.metrics import accuracy, wsse_by_split
+from tessera.ml.metrics import wsse_by_split
 from tessera.ml.models import fit_kmeans, fit_tree_classifier
-from tessera.ml.tuning import cross_validate
+from tessera.ml.pruning import DeepTree, right_predictions
 from tessera.operators.profile import split_moments
 from tessera.plans.marketplace_tables import duck_unit_hash
 from tessera.session import output_path
@@ -166,37 +169,40 @@ def stratified_folds(df: DataFrame, label: str, folds: int, seed: int, key: str)
 
 
 def rain_tomorrow_tree_tuning(spark: SparkSession, root: str, folds: int = 10) -> DataFrame:
-    """Grid search over depth 1-9, minimum split 2-9 and impurity with stratified 10-fold CV.
+    """Grid search over depth 1-9, minimum rows to split a node 2-9 and impurity with stratified 10-fold CV.
 
-    Spark's trees take a minimum number of rows per child rather than per
-    parent; a split size s is mapped to at least ceil(s / 2) rows per child,
-    so split sizes that map to the same setting are fitted once.  The best
-    point has the highest mean accuracy, ties to the smaller depth, then the
-    smaller split size, then gini; it is refitted on all training rows.
+    One tree of the largest depth is fitted per fold and impurity, and every other point is
+    that tree cut back. The best point has the highest mean accuracy over the folds, ties to the smaller depth, then
+    the smaller split size, then gini; it is refitted on all training rows.
     """
-    data = _rain_vectors(spark, root)
-    train = stratified_folds(data.where(F.col("split") == "train"), "label", folds, 7, "date")
-    test = data.where(F.col("split") == "test")
-    points = [(d, s, imp) for d in range(1, 10) for s in range(2, 10) for imp in ("gini", "entropy")]
-
-    def child_rows(s: int) -> int:
-        return max(1, (s + 1) // 2)
-
-    def fit(df: DataFrame, p):
-        return fit_tree_classifier(df, depth=p[0], min_instances=child_rows(p[1]), impurity=p[2])
-
-    def score(pred: DataFrame) -> float:
-        return accuracy(pred).first()["accuracy"] or 0.0
-
-    metrics = cross_validate(train, points, fit, score, folds, canonical=lambda p: (p[0], child_rows(p[1]), p[2]),
-                             parallelism=16)
-    best = max(range(len(points)), key=lambda i: (metrics[i], -i))
-    d, s, imp = points[best]
-    model = fit(train, points[best])
-    test_acc = accuracy(model.transform(test)).first()["accuracy"]
-    return spark.createDataFrame([(d, s, imp, float(metrics[best]), test_acc)],
-                                 "best_depth int, best_min_split int, best_impurity string, cv_accuracy double, "
-                                 "test_accuracy double")
+    data = _rain_vectors(spark, root).cache()
+    train = stratified_folds(data.where(F.col("split") == "train"), "label", folds, 7, "date").cache()
+    limits = [(depth, min_split) for depth in range(1, 10) for min_split in range(2, 10)]
+
+    def deep_tree(rows: DataFrame, impurity: str) -> DeepTree:
+        return DeepTree.of(fit_tree_classifier(rows, depth=9, impurity=impurity), rows)
+
+    def shares(task: tuple[int, str]) -> tuple[str, list[float]] | None:
+        fold, impurity = task
+        rest, held_out = train.where(F.col("fold") != fold), train.where(F.col("fold") == fold)
+        if rest.isEmpty() or held_out.isEmpty():
+            return None
+        n, right = right_predictions(held_out, deep_tree(rest, impurity), limits)
+        return impurity, [r / n for r in right]
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        scores = [score for score in pool.map(shares, [(fold, impurity) for fold in range(folds) for impurity in ("gini", "entropy")]) if score]
+    points = {(*limit, impurity): fmean(row[i] for name, row in scores if name == impurity)
+              for i, limit in enumerate(limits) for impurity in ("gini", "entropy")} if scores else {}
+    result = []
+    if points:
+        best = max(points, key=points.get)  # the first of equal ones
+        depth, min_split, impurity = best
+        n, right = right_predictions(data.where(F.col("split") == "test"), deep_tree(train, impurity), [(depth, min_split)])
+        result = [(*best, points[best], right[0] / n if n else None)]
+    train.unpersist()
+    data.unpersist()
+    return spark.createDataFrame(result, "best_depth int, best_min_split int, best_impurity string, cv_accuracy double, test_accuracy double")
 
 
 WEATHER_WSSE_FIXED_CENTRES_SQL = ZSCORE_WEATHER_SQL.replace("SELECT rowID, split,", "SELECT rowID, split, rowID % 9 AS g,", 1)

@@ -55,11 +55,11 @@ def test_scan_prepare_augment_extract(spark, tmp_path):
     assert len(aug1) == 6 and {r.split for r in aug1} == {"train"}
     assert [r.pixels for r in aug1] == [r.pixels for r in aug2]  # seeded per image and copy
 
-    feats = pipeline.extract_features(prep_df, pipeline.pooled_projection_model(15, 10, grid=5, features=8),
-                                      15 * 10 * 3, 8, batch_size=2)
+    small = pipeline.prepare_images(images, (96, 90))
+    feats = pipeline.extract_features(small, pipeline.convolution_model(96, 90), 96 * 90 * 3, pipeline.CONVOLUTION_FEATURES, batch_size=2)
     out = pipeline.store_features(feats, str(tmp_path / "features"))
     back = spark.read.parquet(out)
-    assert back.count() == 3 and back.select(F.size("features")).distinct().first()[0] == 8
+    assert back.count() == 3 and back.select(F.size("features")).distinct().first()[0] == pipeline.CONVOLUTION_FEATURES
     assert {r.split for r in back.collect()} == {"train", "test"}
 
 
@@ -76,7 +76,7 @@ def test_picture_jobs_read_the_table(spark, sf001):
     augmented = pictures.augmented_images(spark, root)
     assert augmented.count() == 2 * scanned.where("split = 'train'").count()
     features = pictures.image_features(spark, root)
-    assert features.count() == files.count() and len(features.first().features) == 256
+    assert features.count() == files.count() and len(features.first().features) == pipeline.CONVOLUTION_FEATURES
 
 
 def test_table_pictures_equal_the_decoded_files(spark, sf001, tmp_path):
@@ -91,3 +91,41 @@ def test_table_pictures_equal_the_decoded_files(spark, sf001, tmp_path):
         colour = pixels[:, :, :3] if pixels.shape[2] >= 3 else pixels[:, :, :1]
         assert any(k.endswith(r.path[-20:]) and v == colour[:, :, ::-1].tobytes() for k, v in want.items())
     assert decode_png(b"no picture") is None and decode_png(None) is None
+
+
+def test_convolution_equals_a_plain_one():
+    rng = np.random.default_rng(1)
+    images, filters = rng.normal(size=(2, 9, 8, 3)), rng.normal(size=(3, 3, 3, 4))
+    got = pipeline._convolved(images, filters, 2)
+    for n, i, j, k in np.ndindex(got.shape):
+        assert np.isclose(got[n, i, j, k], max(0, (images[n, 2 * i:2 * i + 3, 2 * j:2 * j + 3] * filters[..., k]).sum()))
+
+
+def test_every_png_filter(tmp_path):
+    """Each line of a made-up picture uses another of the five filters."""
+    rng = np.random.default_rng(2)
+    pixels = rng.integers(0, 256, (11, 7, 3)).astype(int)
+    lines = b""
+    for y in range(11):
+        line = bytearray([y % 5])
+        for x, c in np.ndindex(7, 3):
+            left, above = pixels[y, x - 1, c] if x else 0, pixels[y - 1, x, c] if y else 0
+            corner = pixels[y - 1, x - 1, c] if x and y else 0
+            nearest = min((abs(left + above - corner - v), k, v) for k, v in enumerate((left, above, corner)))[2]
+            line.append((pixels[y, x, c] - (0, left, above, (left + above) // 2, nearest)[y % 5]) % 256)
+        lines += bytes(line)
+
+    def chunk(kind, body):
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+
+    png = b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", struct.pack(">IIBBBBB", 7, 11, 8, 2, 0, 0, 0)) + chunk(b"IDAT", zlib.compress(lines)) + chunk(b"IEND", b"")
+    assert (decode_png(png) == pixels).all()
+
+
+def test_pictures_are_classified(spark, sf01, tmp_path):
+    rows = pictures.picture_classification(spark, sf01, str(tmp_path)).collect()
+    files = {r.image_id: r.path.split("/") for r in spark.read.parquet(f"{sf01}/images.parquet").drop("content").collect()}
+    assert {r.image_id for r in rows} == {i for i, p in files.items() if p[0] == "test"} and len({r.image_id for r in rows}) == len(rows)
+    assert all(r["class"] == files[r.image_id][1] and r.prediction == ("leaf" if r.probability > 0.5 else "fruit") for r in rows)
+    report = {r.split: r.accuracy for r in spark.read.parquet(str(tmp_path / "report")).collect()}
+    assert report["validation"] > 0.7 and report["train"] > 0.9

@@ -4,9 +4,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tessera.functions.scalar import haversine_miles
+from tessera.ml import models, pruning
 from tessera.ml.features import band_of, equal_width_edges, equal_width_labels
 from tessera.ml.linear import fit_from_moments, moments_by
 from tessera.ml.metrics import silhouette_squared
@@ -263,3 +266,48 @@ def test_every_pool_row_can_be_recommended(spark):
     assert len(got) == 12000 and set(got["rank"]) == {1, 2, 3}
     assert set(got.loc[got.cluster == 1, "rec_product_id"]) == {"x300", "x301", "x302"}
     assert got.loc[got.cluster == 0, "rec_product_id"].nunique() == 300
+
+
+def test_boosting_stops_by_patience(spark):
+    assert models.rounds_before_stale([5, 4, 4, 4, 4, 4, 4, 1], 5) == (2, True)
+    assert models.rounds_before_stale([5, 4, 3], 5) == (3, False)
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(600, 3))
+    noisy = (x[:, 0] + rng.normal(0, 1.5, 600) > 0).astype(float)
+    df = spark.createDataFrame([(Vectors.dense(a), float(b), i % 3 == 0) for i, (a, b) in enumerate(zip(x, noisy))], ["features", "label", "held_out"])
+    train, held_out = df.where("not held_out"), df.where("held_out")
+    gbt = GBTClassifier(maxDepth=2, maxIter=40, seed=42)
+    kept = models.fit_boosted_with_patience(gbt, train, held_out, 5)
+    curve = gbt.fit(train).evaluateEachIteration(held_out)
+    keep, stale = models.rounds_before_stale(curve, 5)
+    assert stale and kept.getNumTrees == keep < 40 and min(curve[:keep + 5]) == curve[keep - 1]
+
+
+def test_cut_tree_equals_one_fitted_with_the_limits(spark):
+    rng = np.random.default_rng(6)
+    x = rng.integers(0, 20, (300, 3)).astype(float)
+    y = ((x[:, 0] > 9) ^ (x[:, 1] > 12) ^ (rng.random(300) < 0.1)).astype(float)
+    df = spark.createDataFrame([(Vectors.dense(a), float(b)) for a, b in zip(x, y)], ["features", "label"])
+    deep = pruning.DeepTree.of(models.fit_tree_classifier(df, depth=9), df)
+    for depth in (1, 3, 9):
+        fitted = models.fit_tree_classifier(df, depth=depth).transform(df).select("prediction").toPandas().prediction
+        assert (deep.predict(x, depth, 2) == fitted).all()
+
+    def plain(rows, node, depth, min_split):
+        """Accuracy counted by walking the nodes, each split only with enough rows."""
+        if not depth or deep.left[node] < 0 or len(rows) < min_split:
+            return int((y[rows] == deep.prediction[node]).sum())
+        low = x[rows, deep.feature[node]] <= deep.threshold[node]
+        return plain(rows[low], deep.left[node], depth - 1, min_split) + plain(rows[~low], deep.right[node], depth - 1, min_split)
+
+    points = [(d, s) for d in (2, 5, 9) for s in (2, 9, 40)]
+    assert pruning.right_predictions(df, deep, points) == (300, [plain(np.arange(300), 0, *p) for p in points])
+
+
+def test_tree_tuning_and_wage_bands(spark, sf001):
+    best = weather.rain_tomorrow_tree_tuning(spark, sf001).first()
+    assert 1 <= best.best_depth <= 9 and 2 <= best.best_min_split <= 9 and 0.5 < best.cv_accuracy <= 1 and 0 <= best.test_accuracy <= 1
+    report = {r.label: r for r in census.wage_band_classification(spark, sf001).collect()}
+    prepared = census.prepared_people(spark, sf001).where("split = 'test'")
+    support = {str(r.band): r["count"] for r in prepared.groupBy("band").count().collect()}
+    assert {k: r.support for k, r in report.items() if r.support and k.isdigit()} == support and len(report) == 7

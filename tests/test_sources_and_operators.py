@@ -111,15 +111,19 @@ def test_sample_rows_restricts(spark):
     assert b == {k for k in a if int(k) < 2000} and 350 < len(a) < 650
 
 
-def test_joins(spark):
-    fact = spark.createDataFrame([("o1", 1, 2), ("o2", 3, None)], "id string, s int, c int")
-    dim = spark.createDataFrame([(1, 10.0), (2, 20.0), (3, 30.0)], "zip int, lat double")
-    both = joins.join_roles(fact, dim, "zip", [("s", "s_"), ("c", "c_")])
-    assert [tuple(r) for r in both.collect()] == [("o1", 1, 2, 10.0, 20.0)]
-    left = joins.join_left(fact, dim.withColumnRenamed("zip", "c"), "c")
-    assert left.count() == 2
-    chain = joins.join_chain(fact, [(dim.withColumnRenamed("zip", "s"), "s", "inner")])
-    assert chain.count() == 2
+def test_join_of_a_hot_key_loses_nothing(spark):
+    rows = spark.range(5000).select("id", F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string")).alias("key"))
+    side = rows.groupBy("key").count().where("key != '1'")
+    joined = joins.join_hot(rows, side, ["key"], "count", F.xxhash64("id"))
+    assert joined.count() == 4999 and joined.where("key = 'hot' and count = 1667").count() == 1667
+    assert joins.join_hot(rows, side, ["key"], "count", F.xxhash64("id"), "left").where("count is null").count() == 1
+
+
+def test_pairs_of_large_groups_come_once(spark):
+    rows = [(g, f"m{m}") for g, size in (("one", 1), ("two", 2), ("large", 57)) for m in range(size)]
+    members = spark.createDataFrame([(g, m, sum(x == g for x, _ in rows)) for g, m in rows], "g string, m string, n long")
+    got = sorted(map(tuple, joins.pairs_within(members, "g", "m", "n", tile=5).collect()))
+    assert got == sorted((g, a, b) for g, a in rows for h, b in rows if g == h and a < b)
 
 
 def test_union_and_ordering(spark):
