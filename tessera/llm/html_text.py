@@ -18,6 +18,7 @@ are left out before anything is measured, unless they hold the page's story.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -29,7 +30,8 @@ from tessera.llm.batches import map_arrow, pieces
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
-NEVER_TEXT = frozenset("head script style noscript template nav footer aside button select textarea dialog iframe "
+IN_HEAD = frozenset("title meta link style script base noscript template".split())
+NEVER_TEXT = frozenset("head title script style noscript template nav footer aside button select textarea dialog iframe "
                        "object svg canvas audio video".split())
 NEVER_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar".split())
 # Words in a class or an id that say what an element is for.
@@ -46,6 +48,7 @@ ENDS_BEFORE = {
     "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]), "tr": frozenset(["tr"]),
     "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"]), "option": frozenset(["option"]),
 }
+ENDS = {tag: [above for above, tags in ENDS_BEFORE.items() if tag in tags] for tag in frozenset().union(*ENDS_BEFORE.values())}
 SCOPES = frozenset("table ul ol dl article section div body html".split())
 
 
@@ -77,6 +80,7 @@ class Page(HTMLParser):
         self.text: list[str] = []
         self.body = self.open = Element("body", None, 0, False)
         self.elements = [self.body]
+        self.opened: Counter[str] = Counter()  # open elements by tag, so that nothing is searched for in vain
         self.feed(html)
         self.close()
         while self.open is not self.body:
@@ -86,6 +90,8 @@ class Page(HTMLParser):
         self._measure()
 
     def handle_starttag(self, tag, attrs):
+        if self.opened["head"] and tag not in IN_HEAD:
+            self._end_head()
         if tag in ("html", "body"):
             return
         if tag in VOID:
@@ -101,17 +107,22 @@ class Page(HTMLParser):
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id"))
         named = tag == "form" or ("role", "form") in attrs or self._is_page_header(tag) or bool(names and BOILERPLATE.search(names))
         self.open = Element(tag, self.open, len(self.text), dropped, named, named and bool(ASIDES.search(names)))
+        self.opened[tag] += 1
         if not dropped:
             self.elements.append(self.open)
 
     def _is_page_header(self, tag: str) -> bool:
         """Whether a new element is the header of the page, not of an article."""
-        above = self.open if tag == "header" else None
-        while above and not above.is_mark():
-            above = above.parent
-        return tag == "header" and above is None
+        return tag == "header" and not (self.opened["article"] or self.opened["main"])
+
+    def _end_head(self) -> None:
+        """End a head whose end tag was left out."""
+        while self.opened["head"]:
+            self._end()
 
     def _end_before(self, tag: str) -> None:
+        if not any(self.opened[above] for above in ENDS.get(tag, ())):
+            return
         above = self.open
         while above.parent:
             if tag in ENDS_BEFORE.get(above.tag, ()):
@@ -124,6 +135,8 @@ class Page(HTMLParser):
             above = above.parent
 
     def handle_endtag(self, tag):
+        if not self.opened[tag]:
+            return
         above = self.open
         while above.parent and above.tag != tag:
             above = above.parent
@@ -134,6 +147,7 @@ class Page(HTMLParser):
 
     def _end(self) -> None:
         done, self.open = self.open, self.open.parent
+        self.opened[done.tag] -= 1
         done.end = len(self.text)
         if done.tag not in INLINE:
             self.text.append(" ")
@@ -141,6 +155,8 @@ class Page(HTMLParser):
             self.open.own_tags += 1
 
     def handle_data(self, data):
+        if self.open.tag == "head" and data.strip():
+            self._end_head()
         if not self.open.dropped:
             self.text.append(data)
             self.open.own_chars += len(data.strip())
@@ -200,7 +216,8 @@ class Page(HTMLParser):
         def weight(element: Element) -> tuple[float, int]:
             return element.density_sum(), -element.begin
 
-        best = max(self.elements, key=weight)
+        # An inline element never holds an article, only words of the text around it.
+        best = max((element for element in self.elements if element.tag not in INLINE), key=weight)
         if best.density_sum() < RUNNING_TEXT:
             best = max([mark for mark in self._marks(self.body) if mark.chars] or [best], key=weight)
         path = [best]

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import Scratch
-from tessera.llm.skew import join_hot
 from tessera.llm.spans import bind
+from tessera.operators.joins import join_hot
 
 MOST_REPEATS = 4.0
 MOST_BLOCKS = 4096

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from tessera.graph.algorithms import connected_components
 from tessera.llm.batches import Scratch, in_tiles, map_arrow, pieces, star_links, whole_groups
 from tessera.llm.words import hash_words, mix, ngram_sets
+from tessera.operators.joins import join_hot
 
 SHINGLE_WORDS = 5
 CIRCLE_BITS = 22
@@ -173,10 +174,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
                            "src long, dst long").distinct(), "links")
 
     linked = connected_components(links.select(F.col("src").alias("id")).union(links.select("dst")).distinct(), links)
-    groups = (classes.select("class", "doc_id").join(linked.withColumnRenamed("id", "class"), "class", "left")
-              .withColumn("group", F.coalesce("component", "class")))
-    first = groups.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    of_class = groups.join(first, "group").select("class", "component_id")
+    groups = kept(classes.select("class", "doc_id").join(linked.withColumnRenamed("id", "class"), "class", "left")
+                  .select("class", "doc_id", F.coalesce("component", "class").alias("group")), "groups")
+    first = groups.groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count(F.lit(1)).alias("size"))
+    of_class = join_hot(groups.select("class", "group"), first, ["group"], "size", F.xxhash64("class")).select("class", "component_id")
     in_group = usable.select("doc_id", "n_shingles", "class").join(of_class, "class").drop("class")
     alone = sketches.where((F.col("n_shingles") == 0) | F.col("doc_id").isNull()).select(
         "doc_id", "n_shingles", F.col("doc_id").alias("component_id"))

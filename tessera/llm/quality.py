@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.batches import Scratch, map_arrow, pieces
 from tessera.llm.words import hash_words, mix, ngram_runs, utf8
+from tessera.operators.joins import join_hot
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 8
@@ -129,18 +130,19 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     for share, (part, whole, _) in SHARES.items():
         measured = measured.withColumn(share, F.col(part) / F.greatest(F.col(whole), F.lit(1)))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    measured = Scratch(docs.sparkSession, "quality").keep(
+    keep = Scratch(docs.sparkSession, "quality").keep
+    measured = keep(
         measured.withColumns({"base_failed": failed, "_lang": F.coalesce("lang", F.lit("")), "_source": F.coalesce("source", F.lit(""))}),
         "measures")
     # Documents that fail anyway say nothing about what is normal.
     sketches = (measured.groupBy("_lang", "_source")
-                .agg(*[F.kll_sketch_agg_double(F.when(~F.col("base_failed"), F.col(c))).alias(c) for c in SHARES])
+                .agg(*[F.kll_sketch_agg_double(F.when(~F.col("base_failed"), F.col(c))).alias(c) for c in SHARES], F.count(F.lit(1)).alias("_rows"))
                 .withColumn("_all", F.lit(1)))
-    limits = (sketches.select("_lang", "_source", "_all").join(_limits(sketches, ["_lang", "_source"], "own"), ["_lang", "_source"])
+    limits = (sketches.select("_lang", "_source", "_all", "_rows").join(_limits(sketches, ["_lang", "_source"], "own"), ["_lang", "_source"])
               .join(_limits(sketches, ["_lang"], "lang"), "_lang").join(_limits(sketches, ["_all"], "all"), "_all")
               .join(_shared_limits(sketches, ["_lang"], "shared"), "_lang", "left")
               .join(_shared_limits(sketches, ["_all"], "shared_all"), "_all", "left"))
-    judged = measured.join(limits, ["_lang", "_source"], "left")
+    judged = join_hot(measured, keep(limits, "limits"), ["_lang", "_source"], "_rows", F.xxhash64("doc_id"), "left")
     normal = F.lit(True)
     for share in SHARES:
         first = lambda *names: F.coalesce(*[F.col(f"{name}_{share}") for name in names])

@@ -2,7 +2,7 @@
 
 A token never spans the place where white space follows another character, and
 what follows that place doesn't depend on what came before. Ordinary texts are
-cut there, and each distinct piece is encoded once per task. Encoding a very
+cut there, and each distinct piece is encoded once as long as the worker remembers it. Encoding a very
 long text that way, or at once, takes memory in proportion to its length.
 Such a text is encoded in chunks that overlap. Inside an overlap both
 neighbours have a token that begins where white space follows a letter or a
@@ -28,7 +28,7 @@ from tessera.llm.batches import map_arrow, pieces
 
 CHUNK_CHARS = 30_000
 OVERLAP_CHARS = 500
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 1_000_000
 
 # Python counts the separators 28 to 31 as white space, the vocabulary doesn't.
 PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
@@ -44,20 +44,35 @@ def _tokenizer(definition: str) -> Tokenizer:
 
 
 class PieceCounts(dict):
-    """Tokens of each distinct piece between places where an encoding can be cut."""
+    """Tokens of each distinct piece between places where an encoding can be cut.
+
+    Pieces used since the last clearing are kept apart from earlier ones. When half of the
+    room is used up, the earlier ones go, so that rare pieces are forgotten and frequent ones stay.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.earlier: dict[str, int] = {}
 
     def of(self, texts: list[str]) -> list[int]:
         cut = [PIECE.findall(text) for text in texts]
-        new = list({piece for pieces_ in cut for piece in pieces_ if piece not in self})
-        if len(self) + len(new) > REMEMBERED_PIECES:
-            self.clear()
-            new = list({piece for pieces_ in cut for piece in pieces_})
+        missing = {piece for pieces_ in cut for piece in pieces_ if piece not in self}
+        known = {piece: self.earlier[piece] for piece in missing if piece in self.earlier}
+        self.update(known)
+        new = list(missing - known.keys())
         self.update(zip(new, map(len, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        return [sum(map(self.__getitem__, pieces_)) for pieces_ in cut]
+        counts = [sum(map(self.__getitem__, pieces_)) for pieces_ in cut]
+        if len(self) > REMEMBERED_PIECES // 2:
+            self.earlier = dict(self)
+            self.clear()
+        return counts
+
+
+@cache
+def _known_pieces(definition: str) -> PieceCounts:
+    """One memory for all tasks that a Python worker runs."""
+    return PieceCounts(_tokenizer(definition))
 
 
 def count_tokens(tokenizer: Tokenizer, text: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> int:
@@ -108,8 +123,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> Data
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def count(batches):
-        tokenizer = _tokenizer(definition.value)
-        known = PieceCounts(tokenizer)
+        tokenizer, known = _tokenizer(definition.value), _known_pieces(definition.value)
         for batch in pieces(batches, "text", 1 << 20):
             texts = [text or "" for text in batch.column("text").to_pylist()]
             counts = iter(known.of([text for text in texts if len(text) <= CHUNK_CHARS]))

@@ -8,7 +8,8 @@ output symbols make the score. A word in "nobody said he is an idiot" so counts
 for less than in "you idiot".
 
 Which words insult is learned from labelled texts of each language, as whole words or
-stems. A use that the grammar finds negated or reported says nothing about its word.
+stems. A use that the grammar finds negated or reported says nothing about its word. How much an
+aimed threat weighs is learned the same way, as "they kill time" is none. A text is scored by its words alone.
 """
 
 from __future__ import annotations
@@ -29,7 +30,6 @@ from tessera.llm.learning import bounded_sample, is_held_out
 TEXTS_PER_LABEL = 3000
 STEM_LETTERS = range(4, 9)
 LEAST_EVIDENCE = 12.0  # log-likelihood ratio above which a stem's share of toxic texts is no accident
-MOST_STEMS = 5000
 SHARPNESS = 16  # how fast a stem loses weight as more clean texts use it
 
 # Function words of English, German, French and Spanish.
@@ -42,7 +42,8 @@ SYMBOLS = {word: symbol for symbol, words in (("t", THREATS), ("y", ADDRESSED),
 
 ALPHABET = "ityr.n"
 # What an output symbol adds: i an insult, t a threat; capitals are aimed at somebody;
-# j and u are negated, q is reported.
+# j and u are negated, q is reported. An aimed threat also has the weight that it has learned.
+AIMED_THREAT = " threat"  # stands for it among the learned stems, where no word has a space
 WEIGHTS = {"i": 1.0, "I": 1.4, "t": 0.0, "T": 1.2, "j": 0.25, "J": 0.35, "u": 0.0, "U": 0.0, "q": 0.2, "Q": 0.3}
 
 Machine = dict[tuple[int, str], tuple[int, str]]
@@ -87,41 +88,43 @@ class Grammar:
     """The composed machine with the insults it has learned."""
 
     def __init__(self, by_language: dict[str, dict[str, float]]):
-        self.by_language = by_language
-        self.insults: dict[str, float] = {}  # of all languages, for texts in one that has none of its own
+        self.insults: dict[str, float] = {}
         for insults in by_language.values():
             for stem, weight in insults.items():
                 self.insults[stem] = max(weight, self.insults.get(stem, 0.0))
+        self.threat = self.insults.pop(AIMED_THREAT, 0.0)
         known = [re.escape(word) for word in [*self.insults, *THREATS.split()]]
         self.worth_reading = "|".join(sorted(known))
 
-    def evidence(self, text: str, lang: str | None = None) -> float:
+    def evidence(self, text: str) -> float:
         """Summed weights of all matched patterns of one lower-case text."""
-        insults, total = self.by_language.get(lang or "", self.insults), 0.0
+        insults, total = self.insults, 0.0
         for sentence in _SENTENCE.findall(text):
             state = 0
             for word in _WORD.findall(sentence):
                 weight = max((insults.get(word[:n], 0.0) for n in STEM_LETTERS if n <= len(word)), default=0.0)
                 state, out = GRAMMAR[state, "i" if weight else SYMBOLS.get(word, ".")]
-                total += WEIGHTS.get(out, 0.0) * (weight or 1.0)
+                total += WEIGHTS.get(out, 0.0) * (weight or self.threat)
         return total
 
-    def scores(self, column: pa.Array, langs: pa.Array) -> list[float]:
+    def scores(self, column: pa.Array) -> list[float]:
         lower = pc.utf8_lower(column.cast(pa.large_string()).fill_null(""))
         hit = pc.match_substring_regex(lower, self.worth_reading).to_pylist()
-        return [1 - math.exp(-1.2 * self.evidence(text.as_py(), lang)) if h else 0.0 for text, lang, h in zip(lower, langs.to_pylist(), hit)]
+        return [1 - math.exp(-1.2 * self.evidence(text.as_py())) if h else 0.0 for text, h in zip(lower, hit)]
 
 
 def _stems(text: str) -> set[str]:
-    """Stems of the words that a text uses without negating or only reporting them."""
-    words = set()
+    """Stems of the words that a text uses without negating or only reporting them, and whether it threatens somebody."""
+    words, threats = set(), set()
     for sentence in _SENTENCE.findall(text.lower()):
         state = 0
         for word in _WORD.findall(sentence):
             if GRAMMAR[state, "i"][1] in "iI":
                 words.add(word)
-            state = GRAMMAR[state, SYMBOLS.get(word, ".")][0]
-    return {word[:n] for word in words for n in STEM_LETTERS if n <= len(word)}
+            state, out = GRAMMAR[state, SYMBOLS.get(word, ".")]
+            if out == "T":
+                threats.add(AIMED_THREAT)
+    return threats | {word[:n] for word in words for n in STEM_LETTERS if n <= len(word)}
 
 
 def _count_stems(batches):
@@ -165,7 +168,7 @@ def learn(docs: DataFrame, labels: DataFrame, per_label: int = TEXTS_PER_LABEL)
                  .join(F.broadcast(sizes.where("n_toxic > 0 and n_clean > 0")), "lang")
                  .select("lang", "stem", "toxic", evidence.alias("evidence"), precision.alias("precision"))
                  .where((F.col("precision") > 0.5) & (F.col("evidence") >= LEAST_EVIDENCE))
-                 .orderBy(F.desc("evidence"), "lang", "stem").limit(MOST_STEMS).collect())
+                 .collect())  # the sample bounds their number
     finally:
         texts.unpersist()
     often = {(row["lang"], row["stem"]): row["toxic"] for row in found}
@@ -179,16 +182,16 @@ def learn(docs: DataFrame, labels: DataFrame, per_label: int = TEXTS_PER_LABEL)
 
 
 def score_toxicity(docs: DataFrame, grammar: Grammar, threshold: float = 0.3) -> DataFrame:
-    """Score every whole text; needs doc_id and text, and uses lang if there is one.
+    """Score every whole text; needs doc_id and text, ignores other columns.
 
-    Null and empty texts score 0, equal texts in one language score the same.
+    Null and empty texts score 0, equal texts score the same.
     """
     def score(batches):
         for batch in pieces(batches, "text", 2 << 20):
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(grammar.scores(batch.column("text"), batch.column("lang")), pa.float64())],
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(grammar.scores(batch.column("text")), pa.float64())],
                                              ["doc_id", "score"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), _language(docs))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return map_arrow(rows, score, "doc_id long, score double").withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

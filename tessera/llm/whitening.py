@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import Scratch, map_arrow, matrix, summed
-from tessera.llm.skew import join_hot
+from tessera.operators.joins import join_hot
 
 STEPS = 1024
 ZERO = 100_000

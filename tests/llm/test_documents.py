@@ -131,7 +131,7 @@ def test_toxicity_learns_and_weighs(spark):
         "you snarkle", "a snarkle", "nobody is a snarkle", "the paper said snarkle"))
     assert aimed > plain > max(negated, quoted) > 0
     got = toxicity.score_toxicity(documents(spark, [*ODD, "You gloopster!", "They kill time"]), grammar).orderBy("doc_id").collect()
-    assert [r.predicted for r in got] == [0] * len(ODD) + [1, 1]
+    assert [r.predicted for r in got] == [0] * len(ODD) + [1, 0]
     assert toxicity.learn(labelled, labelled.limit(0)).insults == {}
 
 
@@ -143,9 +143,18 @@ def test_insults_are_weighed_per_language(spark):
     rows += [(200 + i, "yy", f"{sentence(rng, 20)} snarkle{' gloopish' * (i % 2)}.", i % 2) for i in range(200)]
     labelled = spark.createDataFrame(rows, "doc_id long, lang string, text string, toxic int")
     grammar = toxicity.learn(labelled, labelled)
-    assert 0.3 < grammar.by_language["xx"]["snarkle"] < 1 and set(grammar.by_language["yy"]) == {"gloopish"}
-    scored = [toxicity.score_toxicity(documents(spark, ["You snarkle"], lang), grammar).first().predicted for lang in ("xx", "yy", "zz")]
-    assert scored == [1, 0, 1]
+    assert 0.3 < grammar.insults["snarkle"] < 1 and set(grammar.insults) == {"snarkle", "gloopish"}
+    scored = {toxicity.score_toxicity(documents(spark, ["You snarkle"], lang), grammar).first().score for lang in ("xx", "yy", None)}
+    assert len(scored) == 1  # a text's language changes nothing
+
+
+def test_weight_of_threats_is_learned(spark):
+    # Made-up threats, all of them in toxic texts.
+    rng = random.Random(12)
+    rows = [(i, f"{sentence(rng, 20)}. {'They hurt you and they destroy you' if i % 2 else 'They see you and they find you'}.", i % 2) for i in range(200)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    grammar = toxicity.learn(labelled, labelled)
+    assert grammar.threat > 0.9 and grammar.evidence("they kill you") > 1 and grammar.evidence("nobody they kill") == 0
 
 
 def test_texts_under_one_banner_all_teach(spark):

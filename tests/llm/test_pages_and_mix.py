@@ -2,6 +2,7 @@
 
 import math
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -49,6 +50,22 @@ def test_layout_names_do_not_drop_the_story():
     assert main_text(f"<div class=ad>{SEQUEL}</div><article><h1>Short</h1>{STORY}</article>") == plain("Short " + STORY)
 
 
+def test_tags_that_html_lets_out():
+    assert main_text(f"<html><head><title>T</title><body><article>{STORY}</article>") == plain(STORY)
+    assert main_text(f"<title>T</title><meta name=a><div>{STORY}</div>") == plain(STORY)
+    assert main_text(f"<head><title>T</title><link rel=x>{STORY}") == plain(STORY)
+    assert main_text("<head><title>T</title>plain words") == "plain words"
+
+
+def test_unclosed_tags_take_linear_time():
+    def seconds(n):
+        begin = time.process_time()
+        assert len(main_text("<p>" + "<b>word " * n)) == 5 * n - 1
+        return time.process_time() - begin
+
+    assert seconds(40_000) < 40 * max(seconds(4_000), 0.02)
+
+
 def sources(spark):
     rows = [(i, "word " * 40, "big" if i % 10 else ("small" if i % 20 else None)) for i in range(4000)]
     return spark.createDataFrame([*rows, (5000, None, "big"), (5001, "", "empty")], "doc_id long, text string, source string")
@@ -82,3 +99,15 @@ def test_pipeline_keeps_clean_documents(spark, sf001):
         assert stage(spark, docs.limit(0), sf001).count() == 0
     mixed = corpus_pipeline.run(spark, sf001)
     assert mixed.columns == [*docs.columns, "copies"] and mixed.where("copies < 1").count() == 0
+
+
+def test_a_mix_can_be_mixed_again(spark):
+    docs = sources(spark)
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
+    again = corpus_pipeline.mix_to_weights(spark, mixed, "")
+    assert again.columns == mixed.columns and again.count() > 0
+
+
+def test_ten_thousand_sources(spark):
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"), (F.col("id") % 10_000).cast("string").alias("source"))
+    assert mixing.mix_sources(docs).agg(F.sum("copies")).first()[0] > 25_000
