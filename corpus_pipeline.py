@@ -44,6 +44,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     """Choose the documents of the final mix; ``copies`` says how often to read each one."""
     mix = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
     mix = mix.withColumnRenamed("doc_id", "_doc_id")
+    docs = docs.drop("copies")  # of an earlier mix
     return docs.join(mix, docs["doc_id"].eqNullSafe(mix["_doc_id"])).select(*docs.columns, "copies")
 
 
