@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+
+from tessera.operators.joins import join_hot
 from pyspark.sql import types as T
 
 # Buckets into which each group's value range is cut for exact quantiles, and each bucket again.
@@ -114,9 +116,9 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     2. cut each group's value range into ``buckets`` equal-width buckets, and
        each bucket into as many sub-buckets over its own range, since one far
        outlier can squeeze most values into one bucket;
-    3. take running counts over the (sub-)bucket totals per group and rank
-       the distinct values within their (sub-)bucket, giving each value its
-       range of 0-based positions;
+    3. take running counts over the (sub-)bucket totals per group, find the
+       (sub-)buckets that hold a target position, and rank the distinct values
+       of those alone, giving each value its range of 0-based positions;
     4. pick the values holding the target positions and interpolate.
     """
     keys = list(by) or ["_g"]
@@ -125,16 +127,15 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     base = base.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     counts = base.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     ranges = counts.groupBy(*keys).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"),
-                                       F.sum("_c").alias("_n"))
-    if not by:
-        ranges = F.broadcast(ranges)  # one row
+                                       F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_values"))
 
     def bucket_of(lo: Column, hi: Column) -> Column:
         width = hi - lo
         return F.when(width > 0, F.least(F.floor((F.col("_v") - lo) / width * buckets),
                                          F.lit(buckets - 1))).otherwise(F.lit(0)).cast("long")
 
-    first = counts.join(ranges.select(*keys, "_lo", "_hi"), keys).withColumn("_b1", bucket_of(F.col("_lo"), F.col("_hi")))
+    bounded = join_hot(counts, ranges.select(*keys, "_lo", "_hi", "_values"), keys, "_values", F.xxhash64("_v"))
+    first = bounded.withColumn("_b1", bucket_of(F.col("_lo"), F.col("_hi")))
     spans = first.groupBy(*keys, "_b1").agg(F.min("_v").alias("_blo"), F.max("_v").alias("_bhi"))
     sub = bucket_of(F.col("_blo"), F.col("_bhi"))
     counted = (first.join(spans, keys + ["_b1"])
@@ -143,10 +144,6 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     per_bucket = counted.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.withColumn("_before", F.coalesce(F.sum("_bc").over(before), F.lit(0)))
-    within = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (counted.join(per_bucket.select(*keys, "_b", "_before"), keys + ["_b"])
-              .withColumn("_end", F.col("_before") + F.sum("_c").over(within))
-              .withColumn("_start", F.col("_end") - F.col("_c")))
     targets = ranges.select(*keys, F.col("_n"), F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
     # Rounding keeps 0.6 * 5 from counting as a little more than 3.
     pos = (F.col("_n") - 1) * F.col("p") if interpolate else F.greatest(
@@ -159,7 +156,14 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
         F.struct(F.lit(0).alias("_which"), F.col("_k0").alias("_k")),
         F.struct(F.lit(1).alias("_which"), F.col("_k1").alias("_k")))).alias("_t")).select(
         *keys, "p", "_t._which", "_t._k")
-    hits = (ranked.select(*keys, "_v", "_start", "_end").join(wanted, keys)
+    # Only buckets that hold a wanted position are ranked, so no task needs a whole group.
+    located = (wanted.join(per_bucket, keys).where((F.col("_before") <= F.col("_k")) & (F.col("_k") < F.col("_before") + F.col("_bc")))
+               .select(*keys, "_b", "_before", "p", "_which", "_k"))
+    within = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (counted.join(located.select(*keys, "_b", "_before").distinct(), keys + ["_b"])
+              .withColumn("_end", F.col("_before") + F.sum("_c").over(within))
+              .withColumn("_start", F.col("_end") - F.col("_c")))
+    hits = (ranked.select(*keys, "_b", "_v", "_start", "_end").join(located.drop("_before"), keys + ["_b"])
             .where((F.col("_start") <= F.col("_k")) & (F.col("_k") < F.col("_end"))))
     picked = hits.groupBy(*keys, "p").agg(
         F.max(F.when(F.col("_which") == 0, F.col("_v"))).alias("_v0"),

@@ -110,3 +110,31 @@ DESCRIBE_MARKETPLACE_COLUMNS_SQL = """
 SELECT * FROM ({}) AS t(table_name, column_name, count, mean, stddev, min_number, max_number, min_text, max_text)
 """.format("\nUNION ALL\n".join(_describe_sql(table, field.name, field.dataType.simpleString())
                                for table, schema in MARKETPLACE_SCHEMAS.items() for field in schema.fields))
+
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """What each order was billed and paid, the difference, and whether it is settled, underpaid or overpaid.
+
+    Orders known only from their items or payments are included. Each
+    table is one part of a union that is summed up once, so nothing fans out.
+    """
+    items = read_table(spark, root, "order_items").dropDuplicates(["order_id", "order_item_id"])
+    payments = read_table(spark, root, "order_payments").dropDuplicates(["order_id", "payment_sequential"])
+    none = F.lit(0.0)
+    entries = (read_table(spark, root, "shop_orders").select("order_id", none.alias("billed"), none.alias("paid"))
+               .unionByName(items.select("order_id", (F.col("price") + F.col("freight_value")).alias("billed"), none.alias("paid")))
+               .unionByName(payments.select("order_id", none.alias("billed"), F.col("payment_value").alias("paid"))))
+    sums = entries.groupBy("order_id").agg(F.round(F.sum("billed"), 2).alias("billed"), F.round(F.sum("paid"), 2).alias("paid"))
+    difference = F.round(F.col("paid") - F.col("billed"), 2) + 0.0  # a negative zero becomes a plain one
+    return sums.withColumn("difference", difference).withColumn(
+        "state", F.when(F.col("difference") < 0, "underpaid").when(F.col("difference") > 0, "overpaid").otherwise("settled"))
+
+
+PAYMENT_RECONCILIATION_SQL = """
+WITH i AS (SELECT order_id, sum(price + freight_value) AS billed FROM (SELECT DISTINCT * FROM order_items) GROUP BY 1),
+p AS (SELECT order_id, sum(payment_value) AS paid FROM (SELECT DISTINCT * FROM order_payments) GROUP BY 1),
+o AS (SELECT order_id FROM shop_orders UNION SELECT order_id FROM i UNION SELECT order_id FROM p),
+s AS (SELECT order_id, round(coalesce(billed, 0), 2) AS billed, round(coalesce(paid, 0), 2) AS paid FROM o LEFT JOIN i USING (order_id) LEFT JOIN p USING (order_id))
+SELECT *, round(paid - billed, 2) AS difference,
+       CASE WHEN round(paid - billed, 2) < 0 THEN 'underpaid' WHEN round(paid - billed, 2) > 0 THEN 'overpaid' ELSE 'settled' END AS state FROM s
+"""
