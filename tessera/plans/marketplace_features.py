@@ -90,18 +90,17 @@ def payment_candidates(spark: SparkSession, root: str) -> DataFrame:
                     "survey_score"))
 
 
-def payment_feature_rows(candidates: DataFrame, keep_unreadable_score: bool = False) -> DataFrame:
+def payment_feature_rows(candidates: DataFrame, keep_missing_score: bool = False) -> DataFrame:
     """Typed features of the candidates; orders with a NULL field are dropped.
 
-    With ``keep_unreadable_score`` an order whose score text does not read as
-    a number is kept with a NULL score (for later imputation), but a NULL
-    score text still drops the order.
+    With ``keep_missing_score`` an order whose score text is NULL or does not
+    read as a number is kept with a NULL score, for later imputation.
     """
     ts = parse_ts("order_purchase_timestamp")
     score = lenient_number("survey_score")
     base = candidates.where(ts.isNotNull() & F.col("price").isNotNull() & F.col("freight_value").isNotNull()
-                            & F.col("payment_value").isNotNull() & F.col("survey_score").isNotNull())
-    if not keep_unreadable_score:
+                            & F.col("payment_value").isNotNull())
+    if not keep_missing_score:
         base = base.where(score.isNotNull())
     return base.select("order_id", F.quarter(ts).alias("quarter"), "price", "freight_value",
                        score.alias("survey_score"), F.col("payment_value").cast("double").alias("payment_value"))

@@ -101,8 +101,8 @@ FROM s WHERE (SELECT count(DISTINCT {c}) FROM s WHERE split = 'train') <= 4""" f
 # ---------------------------------------------------------------- linear models
 
 def imputed_split(spark: SparkSession, root: str) -> DataFrame:
-    """Payment rows (unreadable scores kept as NULL), split 75/25, scores imputed with the training mean."""
-    rows = payment_feature_rows(payment_candidates(spark, root), keep_unreadable_score=True)
+    """Payment rows (also those without a readable score), split 75/25, scores imputed with the training mean."""
+    rows = payment_feature_rows(payment_candidates(spark, root), keep_missing_score=True)
     rows = rows.withColumn("split", split_label(unit_hash(42, F.col("order_id")), [("train", 0.75)], "test"))
     return impute_mean(rows, ["survey_score"], fit_on=rows.where(F.col("split") == "train"))
 

@@ -15,7 +15,7 @@ from tessera.ml.linear import fit_from_moments, moments_by
 from tessera.ml.metrics import silhouette_squared
 from tessera.operators.ordering import top_k_per_group
 from tessera.operators.profile import exact_quantiles, histogram
-from tessera.plans import census, embeddings, payments, purchases, weather
+from tessera.plans import census, embeddings, marketplace_features, payments, purchases, weather
 
 
 def _pandas_quantile(vals, p):
@@ -105,7 +105,12 @@ def test_salted_top_k_equals_plain(spark):
 def test_payment_ols_matches_numpy(spark, sf01):
     got = dict(payments.payment_ols(spark, sf01).collect())
     rows = payments.imputed_split(spark, sf01).collect()
+    known = {r.order_id: r.survey_score for r in marketplace_features.payment_features(spark, sf01).collect()}
     train = [r for r in rows if r.split == "train"]
+    mean = np.mean([known[r.order_id] for r in train if r.order_id in known])
+    missing = [r for r in rows if r.order_id not in known]
+    texts = marketplace_features.payment_candidates(spark, sf01).where("survey_score is null").count()
+    assert len(missing) > texts > 0 and all(r.survey_score == pytest.approx(mean) for r in missing)
     x = np.array([[1.0, r.price, r.freight_value, r.survey_score, r.quarter] for r in train])
     y = np.array([r.payment_value for r in train])
     beta = np.linalg.lstsq(x, y, rcond=None)[0]
