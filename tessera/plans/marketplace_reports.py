@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.scalar import date_of_text, parse_ts
 from tessera.operators.profile import describe_all_columns, exact_quantiles, unpivot_columns
+from tessera.session import stored
 from tessera.sources.files import sql_over_views
 from tessera.sources.tables import MARKETPLACE_SCHEMAS, MARKETPLACE_TABLES, read_table
 
@@ -57,16 +58,17 @@ def buyer_value_scores(spark: SparkSession, root: str) -> DataFrame:
 
     A score counts the fifths of all persons that are worse; equal values get
     equal scores. Only the four values that part the fifths are looked up, so
-    no ranking of all persons is needed. A person without a readable purchase
+    no ranking of all persons is needed. The figures of each person are stored
+    first, as that search reads them several times. A person without a readable purchase
     time counts as the least recent.
     """
     orders = read_table(spark, root, "shop_orders").dropDuplicates(["order_id"])
     persons = read_table(spark, root, "buyers").select("customer_id", "customer_unique_id").distinct()
     paid = read_table(spark, root, "order_payments").groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
-    totals = (orders.join(persons, "customer_id").join(paid, "order_id", "left").groupBy("customer_unique_id")
-              .agg(F.max(date_of_text("order_purchase_timestamp")).alias("last_purchase"),
-                   F.count_distinct("order_id").alias("orders"),
-                   F.round(F.coalesce(F.sum("paid"), F.lit(0.0)), 2).alias("spend")))
+    totals = stored(orders.join(persons, "customer_id").join(paid, "order_id", "left").groupBy("customer_unique_id")
+                    .agg(F.max(date_of_text("order_purchase_timestamp")).alias("last_purchase"),
+                         F.count_distinct("order_id").alias("orders"),
+                         F.round(F.coalesce(F.sum("paid"), F.lit(0.0)), 2).alias("spend")), "persons")
     day = F.coalesce(F.unix_date("last_purchase"), F.unix_date(F.lit("0001-01-01").cast("date")))
     measures = {"recency": day, "frequency": F.col("orders"), "spend": F.col("spend")}
     long = unpivot_columns(totals.select(*[value.alias(name) for name, value in measures.items()]), list(measures))

@@ -28,3 +28,9 @@ def test_quantiles_of_observed_values(spark):
     df = spark.createDataFrame([(float(v),) for v in (1, 2, 3, 4, 1e9)] + [(None,), (float("nan"),)], "v double")
     got = {r.p: r.q for r in exact_quantiles(df, "v", [0.0, 0.2, 0.5, 0.6, 1.0], interpolate=False).collect()}
     assert got == {0.0: 1.0, 0.2: 1.0, 0.5: 3.0, 0.6: 3.0, 1.0: 1e9}
+
+
+def test_buyer_values_are_computed_once(spark):
+    """The scores read the stored figures of each person instead of joining the tables again."""
+    plan = mr.buyer_value_scores(spark, os.path.join(data_dir(), "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
