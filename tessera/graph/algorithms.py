@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root, scratch_path
+from tessera.operators.joins import join_hot
+from tessera.session import checkpoint_root, scratch_path, stored
 
 
 class NotConverged(RuntimeError):
@@ -49,6 +50,25 @@ def count_edges(edges: DataFrame, by: str = "relationship") -> DataFrame:
     return total.join(pairs, by)
 
 
+def leaves(links: DataFrame) -> DataFrame:
+    """Vertices with a single neighbour, whatever the direction: ``(leaf, hub, leads)``.
+
+    ``links`` holds pairs ``(src, dst)`` of different vertices. ``leads`` tells whether an edge goes from the leaf to its
+    neighbour. No path between two other vertices passes a leaf, so graph
+    searches can leave leaves out and add them at the end.
+    """
+    ends = links.select(F.col("src").alias("leaf"), F.col("dst").alias("hub"), F.lit(True).alias("leads")).union(
+        links.select("dst", "src", F.lit(False)))
+    return (ends.groupBy("leaf").agg(F.min("hub").alias("hub"), F.max("hub").alias("_last"), F.max("leads").alias("leads"))
+            .where(F.col("hub") == F.col("_last")).drop("_last"))
+
+
+def _from_hubs(hanging: DataFrame, found: DataFrame) -> DataFrame:
+    """Give every leaf the columns of its hub in ``found`` (one row per ``hub``); leaves of other hubs drop out."""
+    sizes = hanging.groupBy("hub").agg(F.count(F.lit(1)).alias("_leaves"))
+    return join_hot(hanging, stored(found.join(sizes, "hub"), "hubs"), ["hub"], "_leaves", F.xxhash64("leaf"))
+
+
 def shortest_paths(vertices: DataFrame, edges: DataFrame, landmarks: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Fewest hops from every vertex to each landmark along edge direction: ``(id, landmark, hops)``.
 
@@ -90,9 +110,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     on the smallest one of its component. Rounds grow with the logarithm of
     the longest path, and the list never holds more edges than at the start.
 
+    Of the vertices whose only neighbour is the same one, just the smallest takes part in the rounds; the
+    others get their neighbour's label at the end.
+
     Only the smallest neighbour per vertex is looked up. It is found by an
-    aggregate that sums up hubs in every task, and the hub's edges are dealt
-    to ``HUB_SLICES`` partitions for the lookup. Each round is a Parquet table below
+    aggregate that sums up hubs in every task, and a hub's edges are dealt
+    to as many tasks as they need for the lookup. Each round is a Parquet table below
     the checkpoint folder, so a lost executor costs no earlier round. An edge
     with a missing end links nothing.
     """
@@ -105,31 +128,33 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         mark = written.agg(F.count(F.lit(1)), F.sum(F.xxhash64("low", "high").cast("decimal(20,0)"))).first()
         return written, tuple(mark)
 
-    links, mark = materialize(
-        edges.where(F.col("src") != F.col("dst"))
-        .select(F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high")).distinct(), "links-0")
+    def ordered(pairs: DataFrame, a: str, b: str) -> DataFrame:
+        return pairs.select(F.least(a, b).alias("low"), F.greatest(a, b).alias("high"))
+
+    every = stored(ordered(edges.where(F.col("src") != F.col("dst")), "src", "dst").distinct(), "links")
+    hanging = stored(leaves(every.select(F.col("low").alias("src"), F.col("high").alias("dst"))).drop("leads"), "leaves")
+    first = stored(hanging.groupBy("hub").agg(F.min("leaf").alias("first")), "first-leaves")
+    links, mark = materialize(every.join(ordered(hanging, "leaf", "hub"), ["low", "high"], "left_anti")
+                              .union(ordered(first, "first", "hub").distinct()), "links-0")
     for round_no in range(1, max_rounds + 1):
         both = links.select(F.col("low").alias("at"), F.col("high").alias("to")).union(links.select("high", "low"))
-        large = (_with_smallest(both).where(F.col("to") > F.col("at"))
-                 .select(F.col("to").alias("at"), F.col("smallest").alias("to")).distinct())
+        large = stored(_with_smallest(both).where(F.col("to") > F.col("at"))
+                       .select(F.col("to").alias("at"), F.col("smallest").alias("to")).distinct(), "large-stars")
         small = _with_smallest(large)
         stars = (small.select(F.col("smallest").alias("low"), F.col("to").alias("high"))
                  .union(small.select("smallest", "at")).where(F.col("low") != F.col("high")).distinct())
         links, now = materialize(stars, f"links-{round_no}")
         if now == mark:
             labels = links.select(F.col("high").alias("id"), F.col("low").alias("component"))
-            return (vertices.select("id").distinct().join(labels, "id", "left")
+            hubs = first.join(labels, first["hub"] == labels["id"], "left").select("hub", "first", F.coalesce("component", "hub").alias("component"))
+            others = _from_hubs(hanging, hubs).where(F.col("leaf") != F.col("first")).select("leaf", "component")
+            return (vertices.select("id").distinct().join(labels.union(others), "id", "left")
                     .select("id", F.coalesce("component", "id").alias("component")))
         mark = now
     raise NotConverged(f"components still changing after {max_rounds} rounds")
 
 
-HUB_SLICES = 8
-
-
 def _with_smallest(pairs: DataFrame) -> DataFrame:
     """Add to each pair ``(at, to)`` the smallest vertex among ``at`` and all its ``to``."""
-    smallest = (pairs.groupBy("at").agg(F.least("at", F.min("to")).alias("smallest"))
-                .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(HUB_SLICES - 1)))))
-    sliced = pairs.withColumn("slice", F.pmod(F.xxhash64("to"), F.lit(HUB_SLICES)).cast("int"))
-    return sliced.join(smallest, ["at", "slice"]).drop("slice")
+    smallest = pairs.groupBy("at").agg(F.least("at", F.min("to")).alias("smallest"), F.count(F.lit(1)).alias("_pairs"))
+    return join_hot(pairs, smallest, ["at"], "_pairs", F.xxhash64("to")).drop("_pairs")

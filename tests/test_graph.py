@@ -4,6 +4,7 @@ from collections import defaultdict, deque
 
 from conftest import assert_same_rows, duck
 
+from tessera.graph import algorithms
 from tessera.graph.algorithms import NotConverged, connected_components, shortest_paths
 from tessera.plans import marketplace_graph as mg
 
@@ -103,3 +104,18 @@ def test_marketplace_hops_and_components(spark, sf001):
             assert d % 2 == (0 if x.startswith("s:") else 1)
     comp = {r.id: r.component for r in mg.marketplace_components(spark, sf001).collect()}
     assert comp == components(edges, verts)
+
+
+# Two hubs with 50 vertices each that have no other neighbour, a link between the hubs, and a pair on its own.
+STARS = [("hub1", f"a{i:02d}") for i in range(50)] + [(f"z{i:02d}", "hub2") for i in range(50)] + [("hub2", "hub1"), ("p", "q")]
+STAR_VERTS = sorted({v for edge in STARS for v in edge})
+
+
+def test_components_leave_out_vertices_with_one_neighbour(spark, monkeypatch):
+    seen = []
+    with_smallest = algorithms._with_smallest
+    monkeypatch.setattr(algorithms, "_with_smallest", lambda pairs: seen.append(pairs.count()) or with_smallest(pairs))
+    v, e = spark.createDataFrame([(x,) for x in STAR_VERTS], "id string"), spark.createDataFrame(STARS, "src string, dst string")
+    got = sorted(map(tuple, connected_components(v, e).collect()))
+    assert got == sorted(components(STARS, STAR_VERTS).items())
+    assert max(seen) <= 8  # both directions of the four edges that matter
