@@ -76,12 +76,16 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, landmarks: DataFrame,
     round joins the current frontier to the edges on ``dst``, keeps the
     sources not yet reached for that landmark (anti-join), and adds them at
     the next hop count.  Unreachable pairs get no row; each landmark reaches
-    itself at 0 hops.
+    itself at 0 hops.  Vertices with a single neighbour take no part in the
+    rounds: they are one hop further than that neighbour.
     """
     checkpoint_root(vertices.sparkSession)
-    links = edges.select("src", "dst").dropDuplicates().checkpoint()
+    links = stored(edges.where(F.col("src") != F.col("dst")).select("src", "dst").dropDuplicates(), "links")
     frontier = landmarks.select(F.col("id"), F.col("id").alias("landmark")).join(
         vertices.select("id"), "id").withColumn("hops", F.lit(0)).checkpoint()
+    hanging = stored(leaves(links).join(F.broadcast(frontier.select(F.col("id").alias("leaf"))), "leaf", "left_anti"), "leaves")
+    cut = hanging.select(F.col("leaf").alias("src"), F.col("hub").alias("dst")).union(hanging.select("hub", "leaf"))
+    links = stored(links.join(cut, ["src", "dst"], "left_anti"), "inner-links")
     # Each round's frontier is checkpointed once; the reached set is their union,
     # so no round rewrites the rows found by earlier rounds.
     layers = [frontier]
@@ -94,7 +98,9 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, landmarks: DataFrame,
                 .join(reached.select("id", "landmark"), ["id", "landmark"], "left_anti")
                 .withColumn("hops", F.lit(hop))).checkpoint()
         if step.isEmpty():
-            return reached
+            routes = reached.groupBy(F.col("id").alias("hub")).agg(F.collect_list(F.struct("landmark", F.col("hops") + 1)).alias("routes"))
+            further = _from_hubs(hanging.where("leads"), routes).select("leaf", F.inline("routes"))
+            return reached.union(further)
         layers.append(step)
         frontier = step
     raise NotConverged(f"shortest paths still growing after {max_rounds} rounds")

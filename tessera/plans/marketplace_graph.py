@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.graph.algorithms import PropertyGraph, connected_components, count_edges, in_degrees, shortest_paths
 from tessera.plans.marketplace_tables import distinct_orders
-from tessera.session import checkpoint_root
+from tessera.session import stored
 from tessera.sources.tables import read_table
 
 
@@ -95,10 +95,9 @@ def landmarks(degrees: DataFrame) -> DataFrame:
 def landmark_hops(spark: SparkSession, root: str, max_rounds: int = 100) -> DataFrame:
     """Fewest directed hops from every vertex to the top seller and top buyer vertex."""
     g = marketplace_graph(spark, root)
-    checkpoint_root(spark)
     # The edge list is built once (four joins) and feeds both the in-degrees that
     # pick the landmarks and the search itself; parallel edges are kept for the degrees.
-    pairs = g.edges.select("src", "dst").checkpoint()
+    pairs = stored(g.edges.select("src", "dst"), "pairs")
     marks = landmarks(in_degrees(pairs))
     hops = shortest_paths(g.vertices, pairs, marks, max_rounds)
     return hops.select("id", "landmark", F.col("hops").cast("int"))

@@ -119,3 +119,14 @@ def test_components_leave_out_vertices_with_one_neighbour(spark, monkeypatch):
     got = sorted(map(tuple, connected_components(v, e).collect()))
     assert got == sorted(components(STARS, STAR_VERTS).items())
     assert max(seen) <= 8  # both directions of the four edges that matter
+
+
+def test_shortest_paths_leave_out_vertices_with_one_neighbour(spark, monkeypatch):
+    layers = []
+    checkpoint = type(spark.range(1)).checkpoint
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df: layers.append(df.count()) or checkpoint(df))
+    v, e = spark.createDataFrame([(x,) for x in STAR_VERTS], "id string"), spark.createDataFrame(STARS, "src string, dst string")
+    marks = ["a07", "hub1", "q"]
+    got = sorted(map(tuple, shortest_paths(v, e, spark.createDataFrame([(m,) for m in marks], "id string")).collect()))
+    assert got == sorted((x, m, d) for m in marks for x, d in bfs_to(STARS, STAR_VERTS, m).items())
+    assert max(layers) <= 3
