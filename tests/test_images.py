@@ -4,10 +4,11 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tessera.images import pipeline
-from tessera.images.png import decode_png
+from tessera.images.png import decode_png, decode_pngs
 from tessera.plans import pictures
 
 
@@ -129,3 +130,18 @@ def test_pictures_are_classified(spark, sf01, tmp_path):
     assert all(r["class"] == files[r.image_id][1] and r.prediction == ("leaf" if r.probability > 0.5 else "fruit") for r in rows)
     report = {r.split: r.accuracy for r in spark.read.parquet(str(tmp_path / "report")).collect()}
     assert report["validation"] > 0.7 and report["train"] > 0.9
+
+
+def test_transforms_hold_few_pictures_at_a_time(spark):
+    """A batch of Spark's is much larger than what a task unpacks."""
+    def sizes(chunk):
+        yield pa.record_batch([pa.array([chunk.num_rows], pa.int64())], ["rows"])
+
+    got = [r.rows for r in pipeline.map_chunks(spark.range(0, 1000, 1, 1), sizes, "rows long").collect()]
+    assert sum(got) == 1000 and max(got) <= 64
+
+
+def test_pictures_decoded_together_keep_their_sizes():
+    small, wide = (np.arange(h * w * 3, dtype=np.uint8).reshape(h, w, 3) for h, w in ((2, 3), (1, 9)))
+    got = decode_pngs([_png(small), None, _png(wide)])
+    assert got[1] is None and np.array_equal(got[0], small) and np.array_equal(got[2], wide)
