@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import split_label, unit_hash
+from tessera.ml.boosting import fit_boosted_settings
 from tessera.ml.features import assemble, band_of, equal_width_edges, equal_width_labels
 from tessera.ml.metrics import accuracy, classification_report, confusion_matrix
 from tessera.ml.models import fit_boosted_one_vs_rest
@@ -230,17 +231,20 @@ def wage_band_random_search(spark: SparkSession, root: str, trials: int = 5, see
 
     Each trial fits the boosted wage-band model on training rows with early
     stopping on validation rows and scores the validation error; the best
-    trial has the smallest error, ties to the earlier trial.
+    trial has the smallest error, ties to the earlier trial.  All trials are
+    fitted in the same passes over the rows.
     """
     rng = random.Random(seed)
     draws = [(rng.randint(1, 10), rng.randint(1, 10)) for _ in range(trials)]
-    data = _labelled_vectors(spark, root).cache()
-    val = data.where(F.col("split") == "validation")
+    data = prepared_people(spark, root).where(F.col("split").isin("train", "validation")).select(
+        *WAGE_FEATURES, "band", (F.col("split") == "validation").alias("is_validation")).cache()
+    models = fit_boosted_settings(data, WAGE_FEATURES, "band", BANDS, draws, validation="is_validation")
+    scored = models.transform(data.where("is_validation"), "band").cache()
     results = []
-    for i, (depth, mcw) in enumerate(draws, start=1):
-        model = fit_wage_model(data, depth=depth, min_child_weight=mcw)
-        acc = accuracy(model.transform(val)).first()["accuracy"]
-        results.append((i, depth, mcw, None if acc is None else 1.0 - acc))
+    for i, (depth, mcw) in enumerate(draws):
+        acc = accuracy(scored, prediction=f"prediction_{i}").first()["accuracy"]
+        results.append((i + 1, depth, mcw, None if acc is None else 1.0 - acc))
+    scored.unpersist()
     data.unpersist()
     finite = [(e, t) for t, _, _, e in results if e is not None]
     best = min(finite)[1] if finite else None

@@ -316,3 +316,18 @@ def test_tree_tuning_and_wage_bands(spark, sf001):
     prepared = census.prepared_people(spark, sf001).where("split = 'test'")
     support = {str(r.band): r["count"] for r in prepared.groupBy("band").count().collect()}
     assert {k: r.support for k, r in report.items() if r.support and k.isdigit()} == support and len(report) == 7
+
+
+def test_boosting_many_settings_needs_few_jobs(spark):
+    """The models of all settings and classes grow in the same jobs, and split where the classes part."""
+    from tessera.ml.boosting import fit_boosted_settings
+    rows = [(float(i % 50), float(i * 7 % 11), (i % 50) // 17, i % 5 == 0) for i in range(600)]
+    data = spark.createDataFrame(rows, "a double, b double, band int, held_out boolean").coalesce(1).cache()
+    spark.sparkContext.setJobGroup("boosting", "boosting")
+    fitted = fit_boosted_settings(data, ["a", "b"], "band", (0, 1, 2), [(2, 1), (3, 5), (2, 400)], "held_out", rounds=4)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosting"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs < 40  # 9 models of 4 trees each
+    got = fitted.transform(data, "band").collect()
+    assert len(got) == 600 and all(r.prediction_0 == r.label == r.prediction_1 for r in got)
+    assert len({r.prediction_2 for r in got}) == 1  # no node may have fewer than 400 rows, so nothing is split
