@@ -4,15 +4,18 @@ import math
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tessera.functions.scalar import haversine_miles
 from tessera.ml import models, pruning
-from tessera.ml.features import band_of, equal_width_edges, equal_width_labels
+from tessera.ml.features import assemble, band_of, equal_width_edges, equal_width_labels
+from tessera.ml.kmeans import row_blocks, silhouettes
 from tessera.ml.linear import fit_from_moments, moments_by
 from tessera.ml.metrics import silhouette_squared
+from tessera.ml.models import fit_kmeans
 from tessera.operators.ordering import top_k_per_group
 from tessera.operators.profile import exact_quantiles, histogram
 from tessera.plans import census, embeddings, marketplace_features, payments, purchases, weather
@@ -93,6 +96,24 @@ def test_silhouette_matches_pairwise(spark):
     assert got.silhouette == pytest.approx(np.mean(s), rel=1e-9)
 
 
+def test_k_sweep_reads_the_rows_once_for_all_k(spark):
+    """Same centres and silhouettes as one MLlib model per k, in fewer passes than these need together."""
+    rng = np.random.default_rng(3)
+    points = np.vstack([rng.normal(m, 1, (300, len(purchases.FEATURES))) for m in (0, 1, 3)])
+    train = assemble(spark.createDataFrame(points.tolist(), [*purchases.FEATURES]), purchases.FEATURES).coalesce(1).cache()
+    passes, ks = [], range(2, 8)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(RDD, "reduce", lambda rdd, add, plain=RDD.reduce: passes.append(1) or plain(rdd, add))
+        sweep = purchases.k_sweep(train, ks)
+    models = [fit_kmeans(train, k, 42) for k in ks]
+    for (k, score, centres), model in zip(sweep, models):
+        want = silhouette_squared(model.transform(train).withColumnRenamed("prediction", "cluster"), purchases.FEATURES, "cluster")
+        assert np.allclose(centres, model.clusterCenters()) and score == pytest.approx(want.first().silhouette, rel=1e-9)
+    assert len(passes) == max(m.summary.numIter for m in models) + 2
+    blocks = row_blocks(train.where("month > 1e9"), purchases.FEATURES)
+    assert silhouettes(blocks, [sweep[0][2]]) == [None]
+
+
 def test_salted_top_k_equals_plain(spark):
     rows = [("hot", f"w{i}", i % 97) for i in range(5000)] + [("cold", f"w{i}", i) for i in range(5)]
     df = spark.createDataFrame(rows, "g string, word string, n long")
