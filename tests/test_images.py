@@ -5,10 +5,12 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tessera.images import pipeline
 from tessera.images.png import decode_png, decode_pngs
+from tessera.ml import dense
 from tessera.plans import pictures
 
 
@@ -132,6 +134,31 @@ def test_pictures_are_classified(spark, sf01, tmp_path):
     assert report["validation"] > 0.7 and report["train"] > 0.9
 
 
+def test_copies_come_with_their_pictures(spark, tmp_path):
+    _tree(tmp_path)
+    pictures = pipeline.prepare_images(pipeline.scan_labelled_images(spark, str(tmp_path)), (15, 10))
+    want = pictures.unionByName(pipeline.augment_images(pictures, copies=2))
+    got = pipeline.augment_images(pictures, copies=2, keep=True)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())) and got.count() == 7
+
+
+def test_network_learns_from_sums_over_blocks(spark):
+    """Weights lie as in MLlib's model, the gradient is that of its loss, and the passes lower it."""
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(300, 5))
+    label = (x[:, 0] * x[:, 1] > 0).astype(int)
+    train = spark.createDataFrame([(Vectors.dense(row), float(y)) for row, y in zip(x, label)], ["features", "label"])
+    model = dense.fit_dense_in_blocks(train, hidden=8, passes=60, seed=1)
+    rows, weights = np.column_stack([x, label]), model.weights.toArray()
+    chance = np.array([model.predictProbability(Vectors.dense(row)).toArray() for row in x])
+    n, loss, *slope = dense.loss_sums(weights, 8, rows)
+    assert n == 300 and np.isclose(loss, -np.log(chance[np.arange(300), label]).sum(), rtol=1e-6) and loss / n < 0.3
+    for i in range(0, len(weights), 7):
+        step = np.eye(len(weights))[i] * 1e-5
+        change = dense.loss_sums(weights + step, 8, rows)[1] - dense.loss_sums(weights - step, 8, rows)[1]
+        assert np.isclose(slope[i], change / 2e-5, rtol=1e-3, atol=1e-4)
+
+
 def test_transforms_hold_few_pictures_at_a_time(spark):
     """A batch of Spark's is much larger than what a task unpacks."""
     def sizes(chunk):
