@@ -10,7 +10,7 @@ from tessera.plans import marketplace_features as mf
 from tessera.plans import marketplace_graph as mg
 from tessera.plans import marketplace_profiles as mp
 from tessera.plans import marketplace_tables as mt
-from tessera.plans import text
+from tessera.plans import purchases, text
 
 JOBS = [text.word_counts, text.comment_top_words_by_score, mt.orders_per_month, mt.latest_review_per_order,
         mp.revenue_by_category, mp.daily_payment_measures, mp.payment_box_stats, mp.item_quartile_summary,
@@ -52,3 +52,8 @@ def test_payment_features_prunes_columns(spark, sf001):
     plan = plan_of(mf.payment_features(spark, sf001))
     assert "survey_review_content" not in plan and "payment_installments" not in plan
     assert "PushedFilters: [IsNotNull(order_id)]" in plan
+
+
+def test_purchases_are_joined_once(spark, sf001):
+    """Several steps read the purchases; the last one finds them stored."""
+    assert "Join" not in plan_of(purchases.purchase_pca_projection(spark, sf001))
