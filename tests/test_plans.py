@@ -54,6 +54,7 @@ def test_payment_features_prunes_columns(spark, sf001):
     assert "PushedFilters: [IsNotNull(order_id)]" in plan
 
 
-def test_purchases_are_joined_once(spark, sf001):
+@pytest.mark.parametrize("job", [purchases.purchase_pca_projection, purchases.purchase_silhouette_fixed_clusters])
+def test_purchases_are_joined_once(spark, sf001, job):
     """Several steps read the purchases; the last one finds them stored."""
-    assert "Join" not in plan_of(purchases.purchase_pca_projection(spark, sf001))
+    assert "Join" not in plan_of(job(spark, sf001))
