@@ -7,7 +7,7 @@ whole files; the writer therefore starts a new file after so many rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,20 +45,27 @@ def load_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
         "nullValue": MISSING, "emptyValue": "", "mode": "FAILFAST", "enforceSchema": False}))
 
 
-def fingerprint(df: DataFrame) -> tuple:
+def fingerprint_columns(df: DataFrame) -> list[Column]:
     """Number of rows and the sum of their hashes: equal for the same rows in any order, repeated ones included."""
-    return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first())
+    return [F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("hashes")]
+
+
+def fingerprint(df: DataFrame) -> tuple:
+    """The table's ``fingerprint_columns``."""
+    return tuple(df.agg(*fingerprint_columns(df)).first())
 
 
 def load_exported_tables(spark: SparkSession, exports: str, out_dir: str, sources: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Load the export ``<exports>/<table>`` of all nine marketplace tables and store each as typed Parquet in ``out_dir``.
 
-    With ``sources``, the tables that were exported, a stored table that differs from its source raises.
+    With ``sources``, the tables that were exported, a loaded table that differs from its source raises. Its
+    fingerprint is taken while it is stored, so it needn't be read again for that.
     """
     loaded = {}
     for name, schema in MARKETPLACE_SCHEMAS.items():
-        path = write_table(load_export(spark, f"{exports}/{name}", schema), f"{out_dir}/{name}")
+        rows, seen = load_export(spark, f"{exports}/{name}", schema), Observation()
+        path = write_table(rows.observe(seen, *fingerprint_columns(rows)) if sources else rows, f"{out_dir}/{name}")
         loaded[name] = spark.read.parquet(path)
-        if sources and fingerprint(loaded[name]) != fingerprint(typed(sources[name])):
+        if sources and (seen.get["rows"], seen.get["hashes"]) != fingerprint(typed(sources[name])):
             raise ValueError(f"{name} differs from the table that was exported")
     return loaded

@@ -1,7 +1,11 @@
 """Nothing is lost on the way through CSV, and a history keeps every version exactly once."""
 
+import pytest
+
 from tessera.plans.order_history import ORDER_COLUMNS, merge_export
-from tessera.sources.exports import export_csv, fingerprint, load_export
+from tessera.sources import exports
+from tessera.sources.exports import TIME_COLUMNS, export_csv, fingerprint, load_export, load_exported_tables, typed
+from tessera.sources.tables import MARKETPLACE_SCHEMAS
 from tessera.sources.versions import VersionedTable
 
 # Deliberately awkward texts, made up for the test.
@@ -17,6 +21,27 @@ def test_csv_round_trip_keeps_awkward_texts(spark, tmp_path):
     assert fingerprint(back) == fingerprint(df) != fingerprint(df.distinct())
 
 
+def test_tables_are_checked_while_they_are_stored(spark, tmp_path, monkeypatch):
+    def row(schema, i, text):
+        kinds = {"string": text, "int": i, "double": i / 7}
+        return tuple("2018-01-02 03:04:05" if f.name in TIME_COLUMNS else kinds[f.dataType.simpleString()] for f in schema)
+
+    tables = {name: spark.createDataFrame([*[row(schema, i, t) for i, t in enumerate(TEXTS)] * 2, (None,) * len(schema)], schema)
+              for name, schema in MARKETPLACE_SCHEMAS.items()}
+    tables["sellers"] = tables["sellers"].limit(0)
+    for name, table in tables.items():
+        export_csv(table, f"{tmp_path}/csv/{name}")
+    files = []
+    monkeypatch.setattr(exports, "fingerprint", lambda df: files.extend(df.inputFiles()) or fingerprint(df))
+    loaded = load_exported_tables(spark, f"{tmp_path}/csv", f"{tmp_path}/typed", tables)
+    assert not files  # the sources lie in memory, and no stored table is read again
+    for name, table in tables.items():
+        assert sorted(map(repr, loaded[name].collect())) == sorted(map(repr, typed(table).collect()))
+    for other in (tables["buyers"].distinct(), tables["buyers"].replace("\n", "\r", "customer_city"), tables["buyers"].limit(0)):
+        with pytest.raises(ValueError, match="buyers differs"):
+            load_exported_tables(spark, f"{tmp_path}/csv", f"{tmp_path}/again", tables | {"buyers": other})
+
+
 def order(key, status, approved=None):
     return tuple({"order_id": key, "order_status": status, "order_approved_at": approved}.get(c) for c in ORDER_COLUMNS)
 
